@@ -55,5 +55,6 @@ def build_session(master: str | None = None, app_name: str = "stemtally") -> Spa
         .config("spark.sql.csv.parser.columnPruning.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
