@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stemtally.config import FEATURES, SEED
+from stemtally.operators.materialize import materialized
 
 BLOCK_ROWS = 1 << 20
 BROADCAST_NEGATIVES = 200_000
@@ -94,6 +95,8 @@ def balance_classes(
     resampled, even when they are the majority.
     """
     spark: SparkSession = rows.sparkSession
+    # Counted once, then read again for the positives and the numbering.
+    rows = materialized(rows)
     n_pos, n_neg = class_counts(rows, label)
     if n_pos == 0 or n_neg == 0:
         raise ClassMissingError(

@@ -6,9 +6,10 @@ counted or not.
 
 Partitioning: the row-level work runs in one exchange hashed on the *track*
 key, so a very large recording spreads over as many tasks as it has tracks.
-Per-file figures (the direction of travel) are grouped aggregates with a
-map-side partial step, joined back as small per-file tables; no window is
-ever partitioned by file over detection rows.
+Track statistics are grouped aggregates over that same partitioning (no new
+exchange). Per-file figures (the direction of travel, the appearance order)
+are computed from the per-track table, one row per object, and joined back;
+no window is ever partitioned by file over detection rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemtally.functions.expressions import counted_flag, label_flag, safe_divide
+from stemtally.operators.materialize import materialized
 
 FILE_KEY = ("folder", "file_id")
 TRACK_KEY = ("folder", "file_id", "object_id")
@@ -55,15 +57,51 @@ def with_raw_velocity(rows: DataFrame) -> DataFrame:
     return drop_line_copies(rows).withColumn("velocity", safe_divide(dx, dframe))
 
 
-def file_directions(velocity_rows: DataFrame) -> DataFrame:
-    """Per file: row count, non-null velocities, their mean before correction, and
-    whether the file is flipped (mean < 0). A grouped aggregate, so a huge file is
-    pre-aggregated on every map task."""
-    return velocity_rows.groupBy(*FILE_KEY).agg(
+def track_summary(velocity_rows: DataFrame) -> DataFrame:
+    """One row per track from its line velocities: n_rows, n_counted,
+    first_frame, span, the sum and count of its raw velocities, std_area and
+    the share of true labels. Grouped on the track key, which is how the
+    velocity rows are already partitioned, so no exchange is added."""
+    return velocity_rows.groupBy(*TRACK_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count("velocity").alias("n_velocities"),
-        F.avg("velocity").alias("mean_velocity"),
-    ).withColumn("flipped", F.coalesce(F.col("mean_velocity") < 0, F.lit(False)))
+        F.sum(counted_flag("counted").cast("long")).alias("n_counted"),
+        F.min("frames").alias("first_frame"),
+        (F.max("frames") - F.min("frames")).cast("double").alias("span"),
+        F.sum("velocity").alias("_vsum"),
+        F.count("velocity").alias("_vcnt"),
+        F.stddev_samp("area").alias("std_area"),
+        F.avg(label_flag("ground_truth").cast("double")).alias("label_share"),
+    )
+
+
+def file_directions(tracks: DataFrame) -> DataFrame:
+    """Per file: rows, non-null velocities, their mean before correction, and
+    whether the file is flipped (mean < 0). Built from the per-track sums, so
+    it reads one row per track, not per detection."""
+    return (
+        tracks.groupBy(*FILE_KEY)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("_vcnt").alias("n_velocities"),
+            F.sum("_vsum").alias("_fsum"),
+        )
+        .withColumn("mean_velocity", safe_divide(F.col("_fsum"), F.col("n_velocities")))
+        .withColumn("flipped", F.coalesce(F.col("mean_velocity") < 0, F.lit(False)))
+        .drop("_fsum")
+    )
+
+
+def corrected_tracks(tracks: DataFrame) -> DataFrame:
+    """Track summaries with the file's direction applied: flipped,
+    mean_velocity_fps (mean of the corrected velocities) and adj_std_area.
+    The per-file table is one small row per file, joined back."""
+    flips = file_directions(tracks).select(*FILE_KEY, "flipped")
+    mean_raw = safe_divide(F.col("_vsum"), F.col("_vcnt"))
+    return (
+        tracks.join(flips, list(FILE_KEY), "left")
+        .withColumn("mean_velocity_fps", F.when(F.col("flipped"), -mean_raw).otherwise(mean_raw))
+        .withColumn("adj_std_area", safe_divide(F.col("std_area"), F.col("span")))
+    )
 
 
 def with_track_statistics(rows: DataFrame) -> DataFrame:
@@ -71,29 +109,17 @@ def with_track_statistics(rows: DataFrame) -> DataFrame:
 
     Adds ``velocity`` (direction-corrected), ``flipped``, ``span``,
     ``first_frame``, ``mean_velocity_fps``, ``std_area``, ``adj_std_area`` and
-    ``n_track_rows``. The track aggregates are window aggregates over the same
-    track partitioning as the velocity, so they cost no extra exchange.
+    ``n_track_rows``. The row side stays partitioned by track; only the track
+    table moves.
     """
-    v = with_raw_velocity(rows)
-    tw = _track_window()
-    v = (
-        v.withColumn("_track_mean_raw", F.avg("velocity").over(tw))
-        .withColumn("first_frame", F.min("frames").over(tw))
-        .withColumn("span", (F.max("frames").over(tw) - F.min("frames").over(tw)).cast("double"))
-        .withColumn("std_area", F.stddev_samp("area").over(tw))
-        .withColumn("n_track_rows", F.count(F.lit(1)).over(tw))
+    v = materialized(with_raw_velocity(rows))
+    t = corrected_tracks(track_summary(v)).select(
+        *TRACK_KEY, "flipped", "span", "first_frame", "mean_velocity_fps", "std_area",
+        "adj_std_area", F.col("n_rows").alias("n_track_rows"),
     )
-    directions = file_directions(v).select(*FILE_KEY, "flipped")
-    v = v.join(directions, list(FILE_KEY), "left")
-    flip = F.col("flipped")
-    return (
-        v.withColumn("velocity", F.when(flip, -F.col("velocity")).otherwise(F.col("velocity")))
-        .withColumn(
-            "mean_velocity_fps",
-            F.when(flip, -F.col("_track_mean_raw")).otherwise(F.col("_track_mean_raw")),
-        )
-        .withColumn("adj_std_area", safe_divide(F.col("std_area"), F.col("span")))
-        .drop("_track_mean_raw")
+    out = v.join(t, list(TRACK_KEY), "inner")
+    return out.withColumn(
+        "velocity", F.when(F.col("flipped"), -F.col("velocity")).otherwise(F.col("velocity"))
     )
 
 
@@ -103,16 +129,10 @@ def track_table(rows: DataFrame) -> DataFrame:
     Columns: folder, file_id, object_id, n_rows, n_counted, first_frame, span,
     mean_velocity_fps, std_area, adj_std_area, label_share.
     """
-    t = with_track_statistics(rows)
-    return t.groupBy(*TRACK_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(counted_flag("counted").cast("long")).alias("n_counted"),
-        F.min("first_frame").alias("first_frame"),
-        F.min("span").alias("span"),
-        F.min("mean_velocity_fps").alias("mean_velocity_fps"),
-        F.min("std_area").alias("std_area"),
-        F.min("adj_std_area").alias("adj_std_area"),
-        F.avg(label_flag("ground_truth").cast("double")).alias("label_share"),
+    t = corrected_tracks(track_summary(with_raw_velocity(rows)))
+    return t.select(
+        *TRACK_KEY, "n_rows", "n_counted", "first_frame", "span", "mean_velocity_fps",
+        "std_area", "adj_std_area", "label_share",
     )
 
 

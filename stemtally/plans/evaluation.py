@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,9 +58,3 @@ def with_summary_columns(report: DataFrame) -> DataFrame:
     return report.withColumn("max_error", F.max("error").over(whole)).withColumn(
         "mean_error", F.avg("error").over(whole)
     )
-
-
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep rows that several jobs reuse (e.g. balanced training rows) on memory
-    and disk; lost blocks are recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -26,31 +26,54 @@ from pyspark.sql import functions as F
 
 from stemtally.config import FEATURES
 from stemtally.functions.expressions import counted_flag, label_flag
+from stemtally.operators.materialize import materialized
 from stemtally.operators.scaling import minmax_scale, quartile_table, robust_scale
-from stemtally.operators.tracks import FILE_KEY, TRACK_KEY, appearance_gaps, with_track_statistics
+from stemtally.operators.tracks import (
+    FILE_KEY, TRACK_KEY, appearance_gaps, corrected_tracks, track_summary, with_raw_velocity,
+)
 
 KEY_COLUMNS = ("folder", "file_id", "name", "row_seq", "object_id")
 OUTPUT_COLUMNS = (*KEY_COLUMNS, "ground_truth", *FEATURES)
 
 
+def counted_track_features(velocity_rows: DataFrame) -> DataFrame:
+    """Per counted track (at least one counted row): its direction flag and the
+    six per-track features, with the appearance gap and the speed-weighted span.
+
+    Everything here is one row per track: the per-file steps (direction,
+    appearance order, min-max of mean velocity over counted rows, which equals
+    that over counted tracks) read objects, not detections.
+    """
+    tracks = corrected_tracks(track_summary(velocity_rows)).where(F.col("n_counted") > 0)
+    tracks = materialized(tracks)
+    gaps = appearance_gaps(tracks.select(*TRACK_KEY, "first_frame"))
+    t = tracks.join(gaps, list(TRACK_KEY), "inner")
+    t = minmax_scale(t, "mean_velocity_fps", FILE_KEY, "normalized_speed")
+    return t.select(
+        *TRACK_KEY, "flipped", "span", "mean_velocity_fps", "std_area", "adj_std_area",
+        "dist_between_apps", (F.col("span") * F.col("normalized_speed")).alias("adjusted_frames"),
+        "normalized_speed",
+    )
+
+
 def counted_unscaled_features(rows: DataFrame) -> DataFrame:
     """Counted rows with the label and the 12 features before robust scaling.
 
-    ``frames`` is the track span here; dist_between_apps and adjusted_frames
-    are attached.
+    ``frames`` is the track span here. The line velocities are materialized
+    once, partitioned by track; the per-track features join back onto them
+    without moving the rows.
     """
-    t = with_track_statistics(rows)
-    counted = (
-        t.where(counted_flag("counted"))
-        .withColumn("ground_truth", label_flag("ground_truth"))
-    )
-    tracks = counted.groupBy(*TRACK_KEY).agg(F.min("first_frame").alias("first_frame"))
-    counted = counted.join(appearance_gaps(tracks), list(TRACK_KEY), "left")
-    counted = minmax_scale(counted, "mean_velocity_fps", FILE_KEY, "normalized_speed")
-    counted = counted.withColumn(
-        "adjusted_frames", F.col("span") * F.col("normalized_speed")
-    ).withColumn("frames", F.col("span"))
-    return counted.select(*KEY_COLUMNS, "ground_truth", *[F.col(c).cast("double") for c in FEATURES])
+    v = materialized(with_raw_velocity(rows))
+    tracks = counted_track_features(v)
+    counted = v.where(counted_flag("counted")).join(tracks, list(TRACK_KEY), "inner")
+    velocity = F.when(F.col("flipped"), -F.col("velocity")).otherwise(F.col("velocity"))
+    return counted.select(
+        *KEY_COLUMNS,
+        label_flag("ground_truth").alias("ground_truth"),
+        "centroids_x", "centroids_y", "aspect_ratio", "area",
+        F.col("span").alias("frames"), "scores", velocity.alias("velocity"),
+        "mean_velocity_fps", "std_area", "adj_std_area", "dist_between_apps", "adjusted_frames",
+    ).select(*KEY_COLUMNS, "ground_truth", *[F.col(c).cast("double") for c in FEATURES])
 
 
 def scaled_features(rows: DataFrame) -> DataFrame:
@@ -68,6 +91,12 @@ def prepare_features(rows: DataFrame) -> DataFrame:
     return scaled_features(rows).dropna(how="any", subset=list(FEATURES))
 
 
+def prepared(rows: DataFrame) -> DataFrame:
+    """``prepare_features`` materialized once, for jobs that read the feature
+    rows more than once (class counts, draws, two scorings)."""
+    return materialized(prepare_features(rows))
+
+
 def incomplete_rows(rows: DataFrame) -> DataFrame:
     """The counted, scaled rows that the missing-value drop removes, with the first
     missing feature in registered order."""

@@ -36,7 +36,8 @@ from stemtally.operators.tracks import (
 from stemtally.operators.voting import count_errors, count_report, error_summary as summarize
 from stemtally.operators.voting import name_counts, object_votes
 from stemtally.plans import lifecycle as lc
-from stemtally.plans.evaluation import evaluate, persisted, with_summary_columns
+from stemtally.operators.materialize import materialized
+from stemtally.plans.evaluation import evaluate, with_summary_columns
 from stemtally.plans.features import (
     counted_unscaled_features, feature_quartiles, incomplete_rows, prepare_features as features_of,
     scaled_features,
@@ -540,7 +541,7 @@ def monitor_batch(spark: SparkSession, tables_dir: str, min_files: int = MIN_FIL
 
 
 def _balanced_training_rows(spark, d) -> DataFrame:
-    return persisted(balance_classes(_merged_features(spark, d)))
+    return materialized(balance_classes(_merged_features(spark, d)))
 
 
 def _champion_challenger_rows(spark, d, coded: bool) -> tuple:
@@ -549,7 +550,7 @@ def _champion_challenger_rows(spark, d, coded: bool) -> tuple:
     b = _balanced_training_rows(spark, d)
     cs, hs = scorer_for(spark, champ), scorer_for(spark, chall)
     if coded:
-        again = persisted(balance_classes(b, order=("file_id", "row_seq", "draw_id")))
+        again = materialized(balance_classes(b, order=("file_id", "row_seq", "draw_id")))
         champion = evaluate(again, cs, balance=False)
         challenger = evaluate(b, hs, balance=False)
     else:
@@ -757,7 +758,7 @@ def run_cycle(
             archived.where(F.col("delivery").isNotNull()).select("file_id", "landed_at"),
             ["file_id", "landed_at"], "left_anti",
         )
-    snapshot = persisted(snapshot)
+    snapshot = materialized(snapshot)
     n_files = snapshot.count()
     pending_rows = distinct_lines(scan_recordings(det, PENDING)).join(
         snapshot.select("file_id"), "file_id", "left_semi"
@@ -802,8 +803,6 @@ def run_cycle(
                 pending_rows.withColumn("source", F.lit(PENDING)).select(*pcols),
                 listing,
             )
-        training.balanced.unpersist()
-    snapshot.unpersist()
     record = spark.createDataFrame([{**out, "cycle_id": cycle_id, "as_of": as_of}],
                                    CYCLE_SCHEMA + ", cycle_id string, as_of string")
     write_partitions(record, decisions, ["cycle_id"])

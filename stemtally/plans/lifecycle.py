@@ -27,7 +27,8 @@ from stemtally.operators.model import fit_forest, forest_pipeline, forest_settin
 from stemtally.operators.sampling import BALANCED_COLUMNS, balance_classes
 from stemtally.operators.sets import merge_training_set
 from stemtally.operators.voting import count_report, error_summary
-from stemtally.plans.evaluation import Evaluation, evaluate, persisted
+from stemtally.operators.materialize import materialized
+from stemtally.plans.evaluation import Evaluation, evaluate
 from stemtally.plans.features import prepare_features
 from stemtally.plans.registry import Registry, scorer_for
 from stemtally.plans.sinks import metric_record, write_metrics
@@ -188,7 +189,7 @@ def train_model(
 ) -> Training:
     """Balance the training rows, fit the forest, save it, and report its
     in-sample counting error (there is no holdout)."""
-    balanced = persisted(balance_classes(features, seed=seed))
+    balanced = materialized(balance_classes(features, seed=seed))
     pipeline = forest_pipeline(n_trees=n_trees) if n_trees else forest_pipeline()
     scorer = fit_forest(balanced, pipeline)
     scorer.save(model_path)
