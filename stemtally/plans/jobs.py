@@ -31,7 +31,7 @@ from stemtally.operators.scaling import approx_quartile_table, minmax_scale
 from stemtally.operators.sets import MERGED_COLUMNS, merge_training_set, union_folders
 from stemtally.operators.tracks import (
     TRACK_KEY, appearance_gaps, file_directions, mixed_label_tracks as mixed_tracks,
-    repeated_frames, track_table, with_raw_velocity, with_track_statistics,
+    repeated_frames, track_summary, track_table, with_raw_velocity, with_track_statistics,
 )
 from stemtally.operators.voting import count_errors, count_report, error_summary as summarize
 from stemtally.operators.voting import name_counts, object_votes
@@ -180,8 +180,8 @@ def track_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def direction_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Velocities negated in files whose mean velocity is negative."""
-    v = with_raw_velocity(_scan(spark, tables_dir))
-    d = file_directions(v).select("folder", "file_id", "flipped")
+    v = materialized(with_raw_velocity(_scan(spark, tables_dir)))
+    d = file_directions(track_summary(v)).select("folder", "file_id", "flipped")
     out = v.join(d, ["folder", "file_id"], "left")
     vel = F.when(F.col("flipped"), -F.col("velocity")).otherwise(F.col("velocity"))
     return out.select("folder", "file_id", "row_seq", vel.alias("velocity"), "flipped")
@@ -189,7 +189,7 @@ def direction_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: rows, non-null velocities, mean raw velocity and the flip decision."""
-    return file_directions(with_raw_velocity(_scan(spark, tables_dir)))
+    return file_directions(track_summary(with_raw_velocity(_scan(spark, tables_dir))))
 
 
 def _tracks(spark, d) -> DataFrame:
