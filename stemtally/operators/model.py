@@ -84,6 +84,11 @@ def forest_pipeline(
         impurity="gini",
         maxBins=max_bins,
         seed=seed,
+        # Speed only: more tree nodes split per pass over the data, and each
+        # row's node kept between levels instead of re-walked from the root.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     if weighted:
         forest.setWeightCol("weight")

@@ -40,13 +40,18 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
-def build_session(master: str | None = None, app_name: str = "stemtally") -> SparkSession:
+def build_session(
+    master: str | None = None, app_name: str = "stemtally", driver_memory: str | None = None
+) -> SparkSession:
     """A session with the settings the jobs are tuned for: adaptive execution
     (partition coalescing, skew-join splitting, runtime broadcast of small
     per-file tables), UTC time, exact CSV width checks."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode).
+        b = b.config("spark.driver.memory", driver_memory)
     return (
         b.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
