@@ -18,7 +18,7 @@ KEYS = {
     "balance_classes": ["file_id", "row_seq", "draw_id"],
 }
 
-SCALES = ("sf0.001", "sf0.01")
+SCALES = ("sf0.001", "sf0.01", "odd")
 
 
 @pytest.mark.parametrize("scale", SCALES)
