@@ -1,6 +1,6 @@
 """Fixed names and settings shared by every job.
 
-The values here define the model input contract and the monitoring rules, so
+The values here define the model input schema and the monitoring rules, so
 they must stay exactly as written.
 """
 
