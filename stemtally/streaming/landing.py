@@ -34,6 +34,9 @@ from stemtally.plans.sinks import metric_record, write_metrics, write_partitions
 from stemtally.sources import fs
 from stemtally.sources.csv_folder import file_name_of, read_recording_files
 
+# Largest number of newly landed files one micro-batch takes.
+MAX_FILES_PER_BATCH = 1000
+
 # The fixed schema of Spark's binary-file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -78,8 +81,9 @@ def landed_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", False)
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    # Each micro-batch hands its file names to the batch reader, so its size is
+    # always bounded.
+    reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger or MAX_FILES_PER_BATCH))
     files = reader.load(landing_dir)
     return files.select(
         F.col("path"),
