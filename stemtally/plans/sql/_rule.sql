@@ -1,8 +1,6 @@
--- The production version's stand-in rule applied to the rows of a CTE named
--- rule_input: y_pred when the scaled rule feature exceeds the cut-off.
-rule as (
-    select rule_feature, rule_cutoff from model_versions where alias = 'production'
-),
+-- A registered stand-in rule (a CTE named rule: rule_feature, rule_cutoff)
+-- applied to the rows of a CTE named rule_input: y_pred when the scaled rule
+-- feature exceeds the cut-off.
 scored as (
     select r.*,
            coalesce(case m.rule_feature

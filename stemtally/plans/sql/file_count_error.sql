@@ -2,6 +2,7 @@
 with {{_scan}},
 {{_features}},
 rule_input as (select * from feat),
+rule as (select rule_feature, rule_cutoff from model_versions where alias = 'production'),
 {{_rule}},
 objects as (
     select folder, name, object_id, avg(case when ground_truth then 1.0 else 0.0 end) as y,
