@@ -2,8 +2,10 @@
 
 Spark ML's scalers fit one global model, and its robust scaler uses
 approximate quantiles, so neither fits a per-recording scaler. Here each fit
-is a grouped aggregate (one small row per group, pre-aggregated map-side) that
-is joined back to the rows; adaptive execution broadcasts it when it is small.
+is one small row per group, joined back to the rows; adaptive execution
+broadcasts it when it is small. Min-max is a grouped aggregate,
+pre-aggregated map-side; the exact quartiles rank values in range slices so
+a large group never sits in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemtally.functions.expressions import scale_divisor
+from stemtally.operators.ordered import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -34,18 +37,38 @@ def _quantile_column(c: str) -> str:
     return f"_q_{c}"
 
 
+def _long_values(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One row per input row and column: the keys, the column's index ``_f`` and
+    its value ``_v`` as a double."""
+    entries = F.array(*[
+        F.struct(F.lit(i).alias("_f"), F.col(c).cast("double").alias("_v"))
+        for i, c in enumerate(columns)
+    ])
+    return rows.select(*keys, F.explode(entries).alias("_e")).select(*keys, "_e._f", "_e._v")
+
+
 def exact_quartiles(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per group, exact linear-interpolated quartiles of each column over its
-    non-null values (position q * (n - 1) in ascending order), plus the count.
+    non-null values (position q * (n - 1) in ascending order), plus the count;
+    a column without values has a count of 0 and no quartiles.
 
-    ``percentile`` is an exact aggregate with a partial (map-side) step that
-    keeps one count per distinct value.
+    The columns are stacked into one (group, column, value) table and ranked
+    with ``exact_quantiles``, which spreads a large group over many tasks; an
+    exact aggregate such as ``percentile`` would hold all distinct values of a
+    group in the task that merges it.
     """
-    aggs = []
-    for c in columns:
-        aggs.append(F.percentile(F.col(c), list(QUARTILES)).alias(_quantile_column(c)))
-        aggs.append(F.count(c).alias(f"_n_{c}"))
-    return rows.groupBy(*keys).agg(*aggs)
+    keys = list(keys)
+    stats = exact_quantiles(_long_values(rows, columns, keys), [*keys, "_f"], "_v", QUARTILES)
+    wide = stats.groupBy(*keys).agg(*[
+        agg
+        for i, c in enumerate(columns)
+        for agg in (
+            F.max(F.when(F.col("_f") == i, F.col("quantiles"))).alias(_quantile_column(c)),
+            F.max(F.when(F.col("_f") == i, F.col("n_values"))).alias(f"_n_{c}"),
+        )
+    ])
+    groups = rows.select(*keys).distinct()
+    return groups.join(wide, keys, "left").fillna(0, subset=[f"_n_{c}" for c in columns])
 
 
 def robust_scale(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:

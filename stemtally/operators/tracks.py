@@ -9,7 +9,7 @@ key, so a very large recording spreads over as many tasks as it has tracks.
 Track statistics are grouped aggregates over that same partitioning (no new
 exchange). Per-file figures (the direction of travel, the appearance order)
 are computed from the per-track table, one row per object, and joined back;
-no window is ever partitioned by file over detection rows.
+no window is ever partitioned by file, over rows or over tracks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stemtally.functions.expressions import counted_flag, label_flag, safe_divide
 from stemtally.operators.materialize import materialized
+from stemtally.operators.ordered import ordered_lag
 
 FILE_KEY = ("folder", "file_id")
 TRACK_KEY = ("folder", "file_id", "object_id")
@@ -142,15 +143,15 @@ def appearance_gaps(counted_tracks: DataFrame) -> DataFrame:
     gets its own first_frame. A null first_frame nulls its own gap and the next.
 
     Input columns: folder, file_id, object_id, first_frame (one row per track).
-    The window runs over tracks, not rows, so its partitions hold one row per
-    object of a recording.
+    The ordering runs over tracks, not rows, and in range slices of the
+    (file, object_id) order, so even a recording with very many objects is
+    spread over many tasks.
     """
-    w = Window.partitionBy(*FILE_KEY).orderBy("object_id")
-    prev_id = F.lag("object_id").over(w)
-    prev_ff = F.lag("first_frame").over(w)
+    prev = ordered_lag(counted_tracks, FILE_KEY, "object_id", ["first_frame"])
+    prev_id = F.col("_prev.object_id")
+    prev_ff = F.col("_prev.first_frame")
     gap = F.when(prev_id.isNull(), F.col("first_frame")).otherwise(F.col("first_frame") - prev_ff)
-    return counted_tracks.select(*TRACK_KEY, gap.cast("double").alias("dist_between_apps"))
-
+    return prev.select(*TRACK_KEY, gap.cast("double").alias("dist_between_apps"))
 
 def repeated_frames(rows: DataFrame) -> DataFrame:
     """Rows whose frame number equals that of the previous row of their track.

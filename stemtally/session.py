@@ -45,7 +45,11 @@ def build_session(
 ) -> SparkSession:
     """A session with the settings the jobs are tuned for: adaptive execution
     (partition coalescing, skew-join splitting, runtime broadcast of small
-    per-file tables), UTC time, exact CSV width checks."""
+    per-file tables), UTC time, exact CSV width checks.
+
+    The coalesced-partition floor is lowered so that small but compute-heavy
+    stages (per-track and per-file tables) keep several tasks; shuffles large
+    enough to fill every core are unaffected."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -55,6 +59,7 @@ def build_session(
     return (
         b.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.csv.parser.columnPruning.enabled", "false")
