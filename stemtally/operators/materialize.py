@@ -33,3 +33,22 @@ def materialized(df: DataFrame) -> DataFrame:
     if not ensure_checkpoint_dir(df.sparkSession):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder to run this job")
     return df.checkpoint(eager=True)
+
+
+def materialized_partitioned(df: DataFrame) -> DataFrame:
+    """``materialized`` for a result hashed on its key with a fixed partition
+    count, keeping that partitioning on the table read back.
+
+    Adaptive execution hides a plan's output partitioning, so the checkpoint
+    is planned without it; meant for plans of exchanges, windows and
+    aggregates on one key, where adaptive execution has no join to re-plan.
+    Later joins and aggregates on the key then move only their other side.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.adaptive.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return materialized(df)
+    finally:
+        spark.conf.set(key, old)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemtally.functions.expressions import counted_flag, label_flag, safe_divide
-from stemtally.operators.materialize import materialized
+from stemtally.operators.materialize import materialized, materialized_partitioned
 from stemtally.operators.ordered import ordered_lag
 
 FILE_KEY = ("folder", "file_id")
@@ -33,6 +33,18 @@ def _seq_window():
     return Window.partitionBy(*TRACK_KEY).orderBy("row_seq")
 
 
+def by_track(rows: DataFrame) -> DataFrame:
+    """Rows hashed on the track key into ``spark.sql.shuffle.partitions`` parts.
+
+    The count is fixed rather than left to adaptive coalescing, so the
+    partitioning stays a plain hash partitioning through the windows and a
+    checkpoint; a later join on the track key then moves only the other,
+    per-track side.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, *TRACK_KEY)
+
+
 def drop_line_copies(rows: DataFrame) -> DataFrame:
     """Remove landed copies of a line (same file and row_seq) inside the track window.
 
@@ -42,7 +54,8 @@ def drop_line_copies(rows: DataFrame) -> DataFrame:
     """
     prev_seq = F.lag("row_seq").over(_seq_window())
     return (
-        rows.withColumn("_prev_seq", prev_seq)
+        by_track(rows)
+        .withColumn("_prev_seq", prev_seq)
         .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("row_seq")))
         .drop("_prev_seq")
     )
@@ -113,7 +126,7 @@ def with_track_statistics(rows: DataFrame) -> DataFrame:
     ``n_track_rows``. The row side stays partitioned by track; only the track
     table moves.
     """
-    v = materialized(with_raw_velocity(rows))
+    v = materialized_partitioned(with_raw_velocity(rows))
     t = corrected_tracks(track_summary(v)).select(
         *TRACK_KEY, "flipped", "span", "first_frame", "mean_velocity_fps", "std_area",
         "adj_std_area", F.col("n_rows").alias("n_track_rows"),

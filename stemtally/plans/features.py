@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stemtally.config import FEATURES
 from stemtally.functions.expressions import counted_flag, label_flag
-from stemtally.operators.materialize import materialized
+from stemtally.operators.materialize import materialized, materialized_partitioned
 from stemtally.operators.scaling import minmax_scale, quartile_table, robust_scale
 from stemtally.operators.tracks import (
     FILE_KEY, TRACK_KEY, appearance_gaps, corrected_tracks, track_summary, with_raw_velocity,
@@ -63,7 +63,7 @@ def counted_unscaled_features(rows: DataFrame) -> DataFrame:
     once, partitioned by track; the per-track features join back onto them
     without moving the rows.
     """
-    v = materialized(with_raw_velocity(rows))
+    v = materialized_partitioned(with_raw_velocity(rows))
     tracks = counted_track_features(v)
     counted = v.where(counted_flag("counted")).join(tracks, list(TRACK_KEY), "inner")
     velocity = F.when(F.col("flipped"), -F.col("velocity")).otherwise(F.col("velocity"))

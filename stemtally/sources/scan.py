@@ -31,11 +31,21 @@ FIELD_TYPES = {
 }
 
 
-def typed_fields() -> list:
-    """The nine fields under their positional names and types, NaN as null."""
+def typed_fields(source: DataFrame | None = None) -> list:
+    """The nine fields under their positional names and types, NaN as null.
+
+    A field of ``source`` that already has its type is passed on as it is, not
+    through a no-op cast: the column then keeps its identity, so a
+    partitioning on it survives a checkpoint of a later step.
+    """
+    have = {} if source is None else {f.name: f.dataType.simpleString() for f in source.schema.fields}
     out = []
     for name in RAW_FIELDS:
-        c = F.col(name).cast(FIELD_TYPES[name])
+        want = FIELD_TYPES[name]
+        if have.get(name) == want and name not in DOUBLE_FIELDS:
+            out.append(F.col(name))
+            continue
+        c = F.col(name) if have.get(name) == want else F.col(name).cast(want)
         if name in DOUBLE_FIELDS:
             c = nan_to_null(c)
         out.append(c.alias(name))
@@ -44,7 +54,7 @@ def typed_fields() -> list:
 
 def positional(detections: DataFrame) -> DataFrame:
     """All landed rows of both folders with the nine fields typed by position."""
-    return detections.select("folder", "file_id", "row_seq", *typed_fields())
+    return detections.select("folder", "file_id", "row_seq", *typed_fields(detections))
 
 
 def _folders(folder: str | Iterable[str] | None) -> list[str] | None:
@@ -70,7 +80,7 @@ def scan_recordings(detections: DataFrame, folder: str | Iterable[str] | None =
         "file_id",
         recording_name("file_id").alias("name"),
         "row_seq",
-        *typed_fields(),
+        *typed_fields(df),
     )
 
 
