@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stemtally.operators.materialize import materialized
+from stemtally.operators.materialize import materialized, materialized_partitioned
 
 SLICE = "_slice"
 
@@ -66,6 +66,7 @@ def ordered_lag(
     prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev_in_slice"))
     return joined.select(*df.columns, prev.alias("_prev"))
 
+
 def exact_quantiles(
     values: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]
 ) -> DataFrame:
@@ -88,7 +89,9 @@ def exact_quantiles(
     w = Window.partitionBy(SLICE, *keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    r = materialized(_with_slice(counted).withColumn("_upto", F.sum("_c").over(w)))
+    # Hashed on (slice, group) by the window; kept through the checkpoint, so
+    # the per-slice totals and the rank lookup below move only their small side.
+    r = materialized_partitioned(_with_slice(counted).withColumn("_upto", F.sum("_c").over(w)))
 
     slices = r.groupBy(SLICE, *keys).agg(F.max("_upto").alias("_in"))
     ws = Window.partitionBy(*keys).orderBy(SLICE)
