@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemtally.llm import quality_rules
+from stemtally.llm.language_crf import predict_language
 from stemtally.llm.line_dedup import drop_shared_lines
 from stemtally.llm.packing import pack, tokenizer_definition
+from stemtally.llm.rule_ensemble import score_quality
 from stemtally.llm.secrets import find_secrets
 from stemtally.llm.simhash import simhash_groups
-from stemtally.llm.text import read_table
+from stemtally.llm.text import bucket, read_table
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +49,15 @@ def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
     return pack(read_table(spark, tables_dir, "documents"), tokenizer_definition())
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from four
+    fifths of the labels."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return score_quality(docs, labels, bucket(F.col("doc_id"), 5) == 0)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document, learned from three quarters of them."""
+    return predict_language(read_table(spark, tables_dir, "documents"), bucket(F.col("doc_id"), 4) == 2)
