@@ -11,12 +11,25 @@ the hub's side of the join.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemtally.operators.materialize import materialized
 
 
+def join_rows(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the groups of ``left`` and ``right`` rows, pair by pair. ``root``
+    holds each row's group, named by its first row, and is updated."""
+    while len(left):
+        one, two = root[left], root[right]
+        np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
+        while (root[root] != root).any():
+            root[:] = root[root]
+        apart = root[left] != root[right]
+        left, right = left[apart], right[apart]
+
+
 def _least(links: DataFrame) -> DataFrame:
     """(node, least): the smallest of each node and its others."""
     least = links.groupBy("node").agg(F.min("other").alias("least"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemtally.llm import quality_rules
+from stemtally.llm.embedding_dedup import embedding_groups
 from stemtally.llm.language_crf import predict_language
 from stemtally.llm.line_dedup import drop_shared_lines
 from stemtally.llm.packing import pack, tokenizer_definition
@@ -61,3 +62,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of each document, learned from three quarters of them."""
     return predict_language(read_table(spark, tables_dir, "documents"), bucket(F.col("doc_id"), 4) == 2)
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of each embedding at a cosine of 0.9 or more."""
+    return embedding_groups(read_table(spark, tables_dir, "embeddings"))

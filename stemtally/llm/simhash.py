@@ -32,14 +32,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemtally.llm.components import component_labels
+from stemtally.llm.blocks import spread_crowded, whole_keys
+from stemtally.llm.components import component_labels, join_rows
 from stemtally.llm.text import utf8
 from stemtally.operators.materialize import materialized
 
 MAX_BITS = 3
 SEED = 42
-# Nodes under one key that one task compares at once; larger keys are split
-# into blocks of this size, compared block against block.
+# Nodes compared at once; keys with more are compared block against block.
 BLOCK_NODES = 8192
 
 # Generator polynomial of the binary Golay code, x^11+x^9+x^7+x^6+x^5+x+1.
@@ -126,12 +126,7 @@ def link_runs(key: np.ndarray, fingerprints: np.ndarray, max_bits: int) -> np.nd
         left = left[key[left] == key[left + step]]
         open_ = left[root[left] != root[left + step]]
         close = open_[np.bitwise_count(fingerprints[open_] ^ fingerprints[open_ + step]) <= max_bits]
-        while len(close):
-            one, two = root[close], root[close + step]
-            np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
-            while (root[root] != root).any():
-                root = root[root]
-            close = close[root[close] != root[close + step]]
+        join_rows(root, close, close + step)
         step += 1
     return root
 
@@ -164,21 +159,7 @@ def _link_batches(max_bits: int):
         own = np.nonzero(root != np.arange(len(root)))[0]
         return pa.RecordBatch.from_arrays([pa.array(node[own]), pa.array(node[root[own]])], ["a", "b"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            key = batch.column("key").to_numpy()
-            if not len(key):
-                continue
-            last = int(np.searchsorted(key, key[-1]))  # the last run may go on in the next batch
-            if last or (held and held[-1].column("key")[-1].as_py() != key[0]):
-                yield links(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held = []
-            held.append(batch.slice(last))
-        if held:
-            yield links(pa.Table.from_batches(held))
-
-    return run
+    return lambda batches: map(links, whole_keys(batches))
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int, max_bits: int = MAX_BITS) -> DataFrame:
@@ -202,22 +183,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int, max_bits: int = MAX_BITS
     nodes = materialized(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     keyed = nodes.where("node is not null").mapInArrow(_key_batches, "key long, fingerprint long, node long")
 
-    crowded = (
-        keyed.groupBy("key").count().where(F.col("count") > BLOCK_NODES)
-        .select("key", F.ceil(F.col("count") / BLOCK_NODES).alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
-    pair = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    crowded = materialized(crowded)
-    cells = keyed
-    if not crowded.isEmpty():
-        cells = keyed.join(crowded, "key", "left_anti").union(
-            keyed.join(crowded, "key").withColumn("own", own).withColumn("other", pair)
-            .select(
-                F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("key"),
-                "fingerprint", "node",
-            )
-        )
+    cells = spread_crowded(keyed, BLOCK_NODES, "fingerprint")
     links = cells.repartition("key").sortWithinPartitions("key").mapInArrow(_link_batches(max_bits), "a long, b long")
     labels = component_labels(links)
     named = nodes.join(labels, "node", "left").select(
