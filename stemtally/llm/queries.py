@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stemtally.llm import quality_rules
 from stemtally.llm.embedding_dedup import embedding_groups
 from stemtally.llm.language_crf import predict_language
+from stemtally.llm.language_model import score_documents
 from stemtally.llm.line_dedup import drop_shared_lines
 from stemtally.llm.packing import pack, tokenizer_definition
 from stemtally.llm.rule_ensemble import score_quality
@@ -67,3 +68,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and group of each embedding at a cosine of 0.9 or more."""
     return embedding_groups(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each document, by word counts and by the language
+    model, learned from four fifths of the documents."""
+    return score_documents(read_table(spark, tables_dir, "documents"), bucket(F.col("doc_id"), 5) == 1)
