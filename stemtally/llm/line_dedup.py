@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BinaryType, StringType
 
 from stemtally.llm.text import free_name, utf8
 from stemtally.operators.materialize import materialized
@@ -94,7 +95,7 @@ def _decide_batches(min_docs: int):
     return run
 
 
-@pandas_udf("binary")
+@pandas_udf(BinaryType())
 def _bitmap(dropped: pd.Series) -> pd.Series:
     def one(positions: np.ndarray) -> bytes:
         keep = np.ones(8 * (int(max(positions)) // 8 + 1), dtype=bool)
@@ -104,7 +105,7 @@ def _bitmap(dropped: pd.Series) -> pd.Series:
     return dropped.map(one)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _kept_lines(text: pd.Series, bitmap: pd.Series) -> pd.Series:
     def one(whole: str | None, packed: bytes | None) -> str | None:
         if whole is None or packed is None:

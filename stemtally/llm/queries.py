@@ -14,6 +14,7 @@ from stemtally.llm.embedding_dedup import embedding_groups
 from stemtally.llm.language_crf import predict_language
 from stemtally.llm.language_model import score_documents
 from stemtally.llm.line_dedup import drop_shared_lines
+from stemtally.llm.mixing import label_domains, mixing_rates
 from stemtally.llm.packing import pack, tokenizer_definition
 from stemtally.llm.rule_ensemble import score_quality
 from stemtally.llm.secrets import find_secrets
@@ -74,3 +75,10 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of each document, by word counts and by the language
     model, learned from four fifths of the documents."""
     return score_documents(read_table(spark, tables_dir, "documents"), bucket(F.col("doc_id"), 5) == 1)
+
+
+def domain_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document should be used so that clean, poor and toxic text
+    get their target shares."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return mixing_rates(docs, label_domains(labels))
