@@ -28,7 +28,6 @@ from stemtally.config import FEATURES, SEED
 from stemtally.operators.materialize import materialized
 
 BLOCK_ROWS = 1 << 20
-BROADCAST_NEGATIVES = 200_000
 
 BALANCED_COLUMNS = (
     "file_id", "row_seq", "draw_id", "name", "object_id", "ground_truth", *FEATURES,
@@ -111,9 +110,12 @@ def balance_classes(
         F.col("id").alias("draw_id"),
         F.pmod(draw_hash(F.col("id"), seed), F.lit(n_neg)).alias("neg_index"),
     )
-    if n_neg <= BROADCAST_NEGATIVES:
-        negatives = F.broadcast(negatives)
-    drawn = draws.join(negatives, "neg_index", "inner").select(*keep)
+    # A negative that is drawn many times is joined in as many copies, so that its
+    # draws spread over tasks; the copies never outnumber the draws by much.
+    copies = max(1, n_pos // n_neg)
+    draws = draws.withColumn("copy", F.pmod("draw_id", F.lit(copies)))
+    negatives = negatives.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1).cast("bigint"))))
+    drawn = draws.join(negatives, ["neg_index", "copy"], "inner").select(*keep)
     return positives.unionByName(drawn)
 
 

@@ -57,7 +57,7 @@ from stemtally.sources.tables import (
 NINE = list(RAW_FIELDS)
 
 # Version of the on-disk layout of the job folders.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def job_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
@@ -136,8 +136,8 @@ def typed_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
         counted_flag("counted").alias("counted"), label_flag("ground_truth").alias("ground_truth"),
     )
     path = os.path.join(job_folder(spark, tables_dir, "typed_detections"), "typed")
-    write_by_file(typed, path, ["folder"])
-    return spark.read.parquet(path).select(*typed.columns)
+    write_by_file(typed, path, ["folder"], whole=True)
+    return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
 
 
 def ignored_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,8 +165,8 @@ def label_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
         "folder", "file_id", "row_seq", "object_id", F.col("ground_truth").alias("raw")
     )
     path = os.path.join(job_folder(spark, tables_dir, "label_quarantine"), "quarantine")
-    q.write.mode("overwrite").partitionBy("folder").parquet(path)
-    return spark.read.parquet(path).select("folder", "file_id", "row_seq", "object_id", "raw")
+    write_partitions(q, path, ["folder"], whole=True)
+    return spark.read.schema(q.schema).parquet(path).select(*q.columns)
 
 
 # ------------------------------------------------------------------ track statistics
@@ -497,7 +497,7 @@ def metrics_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged record written into a metrics table stored by run id, one
     record per run (a retry replaces its earlier record)."""
     path = os.path.join(job_folder(spark, tables_dir, "metrics_sink"), "metrics")
-    return write_metrics(read_metric_runs(spark, tables_dir), path)
+    return write_metrics(read_metric_runs(spark, tables_dir), path, into_empty=True)
 
 
 def retrain_due_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -663,9 +663,11 @@ def archive_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing moves with them."""
     root = job_folder(spark, tables_dir, "archive_upsert")
     rec = read_recordings(spark, tables_dir)
-    hist_rows = csv_folder_scan(spark, tables_dir, HISTORY).withColumn("source", F.lit(HISTORY))
+    # Only pending files are picked by name; history keeps whatever it holds.
+    landed = positional(read_detections(spark, tables_dir).where(F.col("folder") == HISTORY))
+    hist_rows = distinct_lines(landed).withColumn("source", F.lit(HISTORY))
     pend_rows = csv_folder_scan(spark, tables_dir, PENDING).withColumn("source", F.lit(PENDING))
-    hist_listing = rec.where((F.col("folder") == HISTORY) & is_recording_name("file_id"))
+    hist_listing = rec.where(F.col("folder") == HISTORY)
     moved_listing = lc.pending_listing(rec)
     cols = ["file_id", "row_seq", "source", *NINE]
     store = _archive(spark, root, hist_rows.select(*cols), hist_listing,
@@ -681,6 +683,9 @@ def archive_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         .drop("_moved")
     )
     listing.checkpoint(eager=True).write.mode("overwrite").parquet(os.path.join(root, "recordings"))
+    left = positional(read_detections(spark, tables_dir).where(F.col("folder") == PENDING))
+    left = distinct_lines(left.where(~is_recording_name("file_id")))
+    left.write.mode("overwrite").parquet(os.path.join(root, "pending"))
     return store.rows().select(*cols)
 
 
@@ -794,11 +799,12 @@ def run_cycle(
         if out["promote"]:
             registry.set_alias(ALIAS_PRODUCTION, version)
             listing = lc.pending_listing(rec).join(snapshot.select("file_id"), "file_id", "left_semi")
-            hist_listing = rec.where((F.col("folder") == HISTORY) & is_recording_name("file_id"))
+            hist_listing = rec.where(F.col("folder") == HISTORY)
             pcols = ["file_id", "row_seq", "source", *NINE]
             _archive(
                 spark, root,
-                distinct_lines(scan_recordings(det, HISTORY)).withColumn("source", F.lit(HISTORY)).select(*pcols),
+                distinct_lines(positional(det.where(F.col("folder") == HISTORY)))
+                .withColumn("source", F.lit(HISTORY)).select(*pcols),
                 hist_listing,
                 pending_rows.withColumn("source", F.lit(PENDING)).select(*pcols),
                 listing,

@@ -35,6 +35,7 @@ from stemtally.sources import fs
 from stemtally.sources.csv_folder import file_name_of, read_recording_files
 
 # Largest number of newly landed files one micro-batch takes.
+MAX_FILE_AGE = "36500d"
 MAX_FILES_PER_BATCH = 1000
 
 # The fixed schema of Spark's binary-file source.
@@ -80,6 +81,8 @@ def landed_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", False)
+        # A recording counts however long after the newest one it is dated.
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     # Each micro-batch hands its file names to the batch reader, so its size is
     # always bounded.
