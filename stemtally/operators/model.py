@@ -11,7 +11,6 @@ column and keeps every input row. Two kinds exist:
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -115,7 +114,3 @@ def forest_settings(scorer: ForestScorer) -> dict:
         "max_depth": int(forest.getOrDefault("maxDepth")),
         "features": list(assembler.getInputCols()),
     }
-
-
-def is_saved_model(path: str | None) -> bool:
-    return bool(path) and os.path.isdir(os.path.join(path, "stages"))

@@ -75,16 +75,17 @@ def exact_quantiles(
     the ascending values, as Spark's ``percentile`` computes it. Groups without
     a non-null value are absent.
 
-    Equal values are counted first (within a slice), then each slice's values
-    get running counts; the wanted ranks are located through the per-slice
-    totals, and only the rows holding them are read.
+    Equal values are counted before anything is ordered, so a value that most of
+    a group's rows repeat is one row by then. The distinct values are ranked in
+    slices with running counts; the wanted ranks are located through the
+    per-slice totals, and only the rows holding them are read.
     """
     keys = list(keys)
     counted = (
         values.where(F.col(value).isNotNull())
-        .repartitionByRange(*keys, value)
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_c"))
+        .repartitionByRange(*keys, value)
     )
     w = Window.partitionBy(SLICE, *keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

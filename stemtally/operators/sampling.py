@@ -7,14 +7,11 @@ takes negative number ``h(i) mod N``, where ``h(i)`` is the integer value of
 the first 15 hexadecimal digits of ``md5('<seed>:<i>')``. The result depends
 only on the data, never on partitioning, and is stated identically in SQL.
 
-Scale: the numbering needs no single-partition window over rows. Rows are
-cut into blocks of at most ``block_rows`` consecutive line numbers per file;
-only the per-block counts (rows / block_rows + files, a small table) are
-ordered globally to get each block's offset, and rows are numbered within
-their block. The draws come from ``spark.range`` and meet their negatives in
-an equi-join: broadcast when the negatives are few (then each is drawn many
-times, and a shuffle join would pile one key's draws into one task), a
-shuffle join otherwise (then draws per key stay near P / N).
+Scale: rows are range-partitioned in their order and numbered within each
+partition; one count per partition gives the partition's offset, so no task
+sees more than its own slice. The draws come from ``spark.range`` and meet
+their negatives in an equi-join, with a negative that is drawn many times
+joined in as many copies.
 """
 
 from __future__ import annotations
@@ -26,8 +23,7 @@ from pyspark.sql import functions as F
 
 from stemtally.config import FEATURES, SEED
 from stemtally.operators.materialize import materialized
-
-BLOCK_ROWS = 1 << 20
+from stemtally.operators.ordered import SLICE
 
 BALANCED_COLUMNS = (
     "file_id", "row_seq", "draw_id", "name", "object_id", "ground_truth", *FEATURES,
@@ -44,30 +40,21 @@ def draw_hash(index: F.Column, seed: int = SEED) -> F.Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 
-def number_rows(
-    rows: DataFrame,
-    order: Sequence[str],
-    block_rows: int = BLOCK_ROWS,
-    out: str = "neg_index",
-) -> DataFrame:
-    """Number rows 0..n-1 in ascending ``order``: (file column, line column,
-    tie-breakers...). Strings compare by UTF-8 bytes, Spark's default order.
-
-    The second column of ``order`` must be an integer line number; it defines
-    the blocks.
-    """
-    file_col, line_col, *rest = order
-    block = F.floor(F.col(line_col) / F.lit(block_rows)).cast("bigint")
-    blocked = rows.withColumn("_block", block)
-    counts = blocked.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per (file, block): a small table, ordered as a whole.
-    ordered = Window.orderBy(file_col, "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(ordered), F.lit(0))).drop("_n")
-    within = Window.partitionBy(file_col, "_block").orderBy(line_col, *rest)
+def number_rows(rows: DataFrame, order: Sequence[str], out: str = "neg_index") -> DataFrame:
+    """Number rows 0..n-1 in ascending ``order``, which must tell all rows apart.
+    Strings compare by UTF-8 bytes, Spark's default order; nulls come first."""
+    sliced = materialized(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    # One row per partition.
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(SLICE).count().select(
+        SLICE, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset")
+    )
+    within = Window.partitionBy(SLICE).orderBy(*order)
     return (
-        blocked.join(offsets, [file_col, "_block"], "inner")
-        .withColumn(out, F.col("_offset") + F.row_number().over(within) - 1)
-        .drop("_block", "_offset")
+        sliced.withColumn("_place", F.row_number().over(within))
+        .join(offsets, SLICE)
+        .withColumn(out, F.col("_offset") + F.col("_place") - 1)
+        .drop(SLICE, "_offset", "_place")
     )
 
 

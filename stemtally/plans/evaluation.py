@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stemtally.operators.materialize import materialized
 from stemtally.operators.sampling import balance_classes
 from stemtally.operators.voting import count_report, error_summary
 
@@ -49,12 +50,7 @@ def evaluate(
 
 
 def with_summary_columns(report: DataFrame) -> DataFrame:
-    """Attach the report-wide max_error and mean_error to every report row.
-
-    The report has one row per recording name, so the whole-report window is
-    over names, not detections.
-    """
-    whole = Window.partitionBy()
-    return report.withColumn("max_error", F.max("error").over(whole)).withColumn(
-        "mean_error", F.avg("error").over(whole)
-    )
+    """Attach the report-wide max_error and mean_error to every report row."""
+    report = materialized(report)
+    figures = report.agg(F.max("error").alias("max_error"), F.avg("error").alias("mean_error")).first()
+    return report.withColumns({name: F.lit(value).cast("double") for name, value in figures.asDict().items()})

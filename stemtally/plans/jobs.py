@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,8 @@ from stemtally.config import (
     RAW_FIELDS, RUN_BASELINE, RUN_MONITORING, RUN_RETRAINING,
 )
 from stemtally.functions.expressions import (
-    counted_flag, is_recording_name, label_flag, label_is_known, strictly_lower,
+    counted_flag, is_recording_name, label_flag, label_is_known,
 )
-from stemtally.operators.model import fit_forest, forest_pipeline, forest_settings
 from stemtally.operators.sampling import balance_classes, class_weights
 from stemtally.operators.scaling import approx_quartile_table, minmax_scale
 from stemtally.operators.sets import MERGED_COLUMNS, merge_training_set, union_folders
@@ -44,10 +43,9 @@ from stemtally.plans.features import (
 )
 from stemtally.plans.registry import Registry, by_alias, latest_version, scorer_for, version_row
 from stemtally.plans.sinks import (
-    METRIC_SCHEMA, file_key, latest_record_per_run, metric_record, write_by_file, write_metrics,
-    write_partitions, write_run_rows,
+    latest_record_per_run, metric_record, write_by_file, write_metrics, write_partitions, write_run_rows,
 )
-from stemtally.session import workspace
+from stemtally.session import REGISTRY_CONF, workspace
 from stemtally.sources import fs
 from stemtally.sources.scan import distinct_lines, positional, scan_recordings
 from stemtally.sources.tables import (
@@ -57,7 +55,7 @@ from stemtally.sources.tables import (
 NINE = list(RAW_FIELDS)
 
 # Version of the on-disk layout of the job folders.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def job_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
@@ -70,13 +68,25 @@ def _scan(spark, d, folder=None) -> DataFrame:
     return scan_recordings(read_detections(spark, d), folder)
 
 
+def shared_registry(spark: SparkSession, tables_dir: str) -> Registry | None:
+    """The registry that the session names for all jobs, if it names one."""
+    folder = spark.conf.get(REGISTRY_CONF, None)
+    return Registry(spark, folder, read_model_versions(spark, tables_dir)) if folder else None
+
+
 def _registry(spark, d, root) -> Registry:
-    return Registry(spark, os.path.join(root, "registry"), read_model_versions(spark, d))
+    own = Registry(spark, os.path.join(root, "registry"), read_model_versions(spark, d))
+    return shared_registry(spark, d) or own
+
+
+def model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of the shared registry, otherwise those of the tables folder."""
+    shared = shared_registry(spark, tables_dir)
+    return shared.versions() if shared else read_model_versions(spark, tables_dir)
 
 
 def _production(spark, d) -> tuple:
-    versions = read_model_versions(spark, d)
-    row = by_alias(versions, ALIAS_PRODUCTION)
+    row = by_alias(model_versions(spark, d), ALIAS_PRODUCTION)
     return row, scorer_for(spark, row)
 
 
@@ -439,7 +449,7 @@ def evaluate_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def offline_metrics_check(spark: SparkSession, tables_dir: str, folder: str = PENDING) -> DataFrame:
     """Stand-alone check of the highest-numbered version on one folder: the
     report with its max and mean error on every row."""
-    row = latest_version(read_model_versions(spark, tables_dir))
+    row = latest_version(model_versions(spark, tables_dir))
     features = prepare_features(spark, tables_dir, folder)
     if features.isEmpty():
         return spark.createDataFrame(
@@ -545,7 +555,7 @@ def _balanced_training_rows(spark, d) -> DataFrame:
 
 
 def _champion_challenger_rows(spark, d, coded: bool) -> tuple:
-    versions = read_model_versions(spark, d)
+    versions = model_versions(spark, d)
     champ, chall = by_alias(versions, ALIAS_PRODUCTION), by_alias(versions, ALIAS_CHALLENGER)
     b = _balanced_training_rows(spark, d)
     cs, hs = scorer_for(spark, champ), scorer_for(spark, chall)
@@ -604,10 +614,10 @@ def _train(spark, d, job: str, n_trees: int | None = None) -> tuple:
     return training, version
 
 
-def forest_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forest_train(spark: SparkSession, tables_dir: str, n_trees: int | None = None) -> DataFrame:
     """Fit, save and register the forest on the balanced training rows, and
     report its settings and training accuracy."""
-    training, _ = _train(spark, tables_dir, "forest_train")
+    training, _ = _train(spark, tables_dir, "forest_train", n_trees)
     scored = training.scorer(training.balanced)
     acc = scored.agg(
         F.count(F.lit(1)).alias("n"), F.avg((F.col("y_pred") == F.col("ground_truth")).cast("double")).alias("a")
@@ -733,6 +743,90 @@ CYCLE_SCHEMA = (
 )
 
 
+CYCLE_SCHEMA_COLUMNS = [c.split()[0] for c in CYCLE_SCHEMA.split(", ")]
+DECISION_SCHEMA = CYCLE_SCHEMA + ", production_version bigint, as_of string, cycle_id string"
+
+
+def _stored_decision(spark, path: str, cycle_id: str) -> dict | None:
+    if not fs.has_table(spark, path):
+        return None
+    found = spark.read.schema(DECISION_SCHEMA).parquet(path).where(F.col("cycle_id") == cycle_id).first()
+    return found.asDict() if found else None
+
+
+def _cycle_files(spark, root: str, rec: DataFrame, det: DataFrame, as_of: str) -> DataFrame:
+    """The pending files of a cycle, without those that an earlier promotion moved."""
+    files = lc.cycle_snapshot(rec, det, as_of)
+    archived = _history_store(spark, root).listing()
+    if archived is not None:
+        files = files.join(archived.select("file_id", "landed_at"), ["file_id", "landed_at"], "left_anti")
+    return materialized(files)
+
+
+def _rows_of_files(det: DataFrame, files: DataFrame) -> DataFrame:
+    return distinct_lines(scan_recordings(det, PENDING)).join(files.select("file_id"), "file_id", "left_semi")
+
+
+def _decide_cycle(
+    spark, tables_dir: str, root: str, as_of: str, cycle_id: str, history: DataFrame | None, n_trees: int | None
+) -> dict:
+    """Gate, monitor, log, retrain and compare. Everything written here is stored
+    under run ids of the cycle, so doing it again gives the same state."""
+    registry = _registry(spark, tables_dir, root)
+    state = lc.CycleState(spark, root, registry)
+    det, rec = read_detections(spark, tables_dir), read_recordings(spark, tables_dir)
+    files = _cycle_files(spark, root, rec, det, as_of)
+    n_files = files.count()
+    pending_rows = _rows_of_files(det, files)
+    production = registry.production()
+    out = dict.fromkeys(CYCLE_SCHEMA_COLUMNS)
+    mon = lc.monitor(state, pending_rows, n_files, lc.run_id_for(cycle_id, RUN_MONITORING))
+    out.update(n_files=n_files, ready=mon["ready"], monitor_mean_error=mon["mean_error"], retrain=mon["retrain"],
+               promote=False, production_version=int(production["version"]), as_of=as_of, cycle_id=cycle_id)
+    if not mon["retrain"]:
+        return out
+    if history is None:
+        stored = _history_store(spark, root).rows()
+        history = (
+            stored.where(is_recording_name("file_id")).withColumn("folder", F.lit(HISTORY))
+            .withColumn("name", F.substring_index("file_id", ".", 1))
+            if stored is not None else distinct_lines(scan_recordings(det, HISTORY))
+        )
+    cols = ["folder", "file_id", "name", "row_seq", *NINE]
+    merged = merge_training_set(history.select(*cols).unionByName(pending_rows.select(*cols)))
+    run_id = lc.run_id_for(cycle_id, RUN_RETRAINING)
+    started = datetime.now(timezone.utc).replace(tzinfo=None)
+    training = lc.train_model(features_of(merged.drop("source")), state.model_path(run_id), n_trees)
+    figures = training.evaluation.figures()
+    state.log(run_id, RUN_RETRAINING, figures, None, n_files, started)
+    settings = training.settings
+    version = registry.register("stem_filter", run_id, training.model_path, settings["n_trees"],
+                                settings["max_depth"], settings["features"])
+    champion = evaluate(training.balanced, scorer_for(spark, production, root), balance=False)
+    out["challenger_mean_error"] = figures["mean_error"]
+    out["champion_mean_error"] = champion.figures()["mean_error"]
+    out["promote"] = lc.promote_decision(out["challenger_mean_error"], out["champion_mean_error"])
+    if out["promote"]:
+        out["production_version"] = version
+    return out
+
+
+def _promote(spark, tables_dir: str, root: str, as_of: str, version: int) -> None:
+    """Serve the new version and move the cycle's files into history."""
+    _registry(spark, tables_dir, root).set_alias(ALIAS_PRODUCTION, version)
+    det, rec = read_detections(spark, tables_dir), read_recordings(spark, tables_dir)
+    files = _cycle_files(spark, root, rec, det, as_of)
+    if files.isEmpty():  # moved by an attempt that failed later
+        return
+    cols = ["file_id", "row_seq", "source", *NINE]
+    history = distinct_lines(positional(det.where(F.col("folder") == HISTORY))).withColumn("source", F.lit(HISTORY))
+    moved = _rows_of_files(det, files).withColumn("source", F.lit(PENDING))
+    _archive(
+        spark, root, history.select(*cols), rec.where(F.col("folder") == HISTORY), moved.select(*cols),
+        lc.pending_listing(rec).join(files.select("file_id"), "file_id", "left_semi"),
+    )
+
+
 def run_cycle(
     spark: SparkSession, tables_dir: str, root: str, as_of: str, history: DataFrame | None = None,
     n_trees: int | None = None,
@@ -740,84 +834,25 @@ def run_cycle(
     """One cycle at ``as_of``: gate, monitor, log, retrain, compare, promote and
     archive, exiting early where a check fails.
 
-    Only pending files landed at or before ``as_of`` take part, and every step
-    uses that one snapshot. The decision is stored under the cycle id, so a
-    retry returns it and changes nothing further. ``history`` defaults to the
-    history folder of the tables (or the archive once a promotion moved files).
+    Only pending files landed at or before ``as_of`` take part. The decision is
+    stored before it takes effect, under an id made of the time and the listed
+    files. A retry reads it and finishes what is left to do; once that is done,
+    it changes nothing. ``history`` defaults to the history folder of the tables
+    (or the archive once a promotion moved files).
     """
-    decisions = os.path.join(root, "decisions")
-    cycle_id = lc.run_id_for(os.path.abspath(tables_dir), "cycle", as_of)
-    if fs.has_table(spark, decisions):
-        done = spark.read.parquet(decisions).where(F.col("cycle_id") == cycle_id).collect()
-        if done:
-            return {k: done[0][k] for k in CYCLE_SCHEMA_COLUMNS}
-    registry = _registry(spark, tables_dir, root)
-    state = lc.CycleState(spark, root, registry)
-    det = read_detections(spark, tables_dir)
-    rec = read_recordings(spark, tables_dir)
-    archived = _history_store(spark, root).listing()
-    snapshot = lc.cycle_snapshot(rec, det, as_of)
-    if archived is not None:
-        # Files already moved to history by an earlier promotion are no longer pending.
-        snapshot = snapshot.join(
-            archived.where(F.col("delivery").isNotNull()).select("file_id", "landed_at"),
-            ["file_id", "landed_at"], "left_anti",
-        )
-    snapshot = materialized(snapshot)
-    n_files = snapshot.count()
-    pending_rows = distinct_lines(scan_recordings(det, PENDING)).join(
-        snapshot.select("file_id"), "file_id", "left_semi"
-    )
-    out = dict.fromkeys(CYCLE_SCHEMA_COLUMNS)
-    out["promote"] = False
-    mon = lc.monitor(state, pending_rows, n_files, lc.run_id_for(cycle_id, RUN_MONITORING))
-    out.update(n_files=n_files, ready=mon["ready"], monitor_mean_error=mon["mean_error"], retrain=mon["retrain"])
-    if mon["retrain"]:
-        if history is None:
-            stored = _history_store(spark, root).rows()
-            history = (
-                stored.withColumn("folder", F.lit(HISTORY)).withColumn("name", F.substring_index("file_id", ".", 1))
-                if stored is not None else distinct_lines(scan_recordings(det, HISTORY))
-            )
-        cols = ["folder", "file_id", "name", "row_seq", *NINE]
-        merged = merge_training_set(history.select(*cols).unionByName(pending_rows.select(*cols)))
-        features = features_of(merged.drop("source"))
-        run_id = lc.run_id_for(cycle_id, RUN_RETRAINING)
-        started = datetime.now(timezone.utc).replace(tzinfo=None)
-        training = lc.train_model(features, state.model_path(run_id), n_trees)
-        fig = training.evaluation.figures()
-        state.log(run_id, RUN_RETRAINING, fig, None, n_files, started)
-        s = training.settings
-        version = registry.register("stem_filter", run_id, training.model_path, s["n_trees"],
-                                    s["max_depth"], s["features"])
-        production = registry.production()
-        champion = scorer_for(spark, production, root)
-        champ_ev = evaluate(training.balanced, champion, balance=False)
-        out["challenger_mean_error"] = fig["mean_error"]
-        out["champion_mean_error"] = champ_ev.figures()["mean_error"]
-        out["promote"] = lc.promote_decision(out["challenger_mean_error"], out["champion_mean_error"])
-        if out["promote"]:
-            registry.set_alias(ALIAS_PRODUCTION, version)
-            listing = lc.pending_listing(rec).join(snapshot.select("file_id"), "file_id", "left_semi")
-            hist_listing = rec.where(F.col("folder") == HISTORY)
-            pcols = ["file_id", "row_seq", "source", *NINE]
-            _archive(
-                spark, root,
-                distinct_lines(positional(det.where(F.col("folder") == HISTORY)))
-                .withColumn("source", F.lit(HISTORY)).select(*pcols),
-                hist_listing,
-                pending_rows.withColumn("source", F.lit(PENDING)).select(*pcols),
-                listing,
-            )
-    record = spark.createDataFrame([{**out, "cycle_id": cycle_id, "as_of": as_of}],
-                                   CYCLE_SCHEMA + ", cycle_id string, as_of string")
-    write_partitions(record, decisions, ["cycle_id"])
+    decisions, finished = os.path.join(root, "decisions"), os.path.join(root, "finished")
+    listed = lc.listing_digest(read_recordings(spark, tables_dir), as_of)
+    cycle_id = lc.run_id_for(os.path.abspath(tables_dir), "cycle", as_of, listed)
+    out = _stored_decision(spark, decisions, cycle_id)
+    if out is None:
+        out = _decide_cycle(spark, tables_dir, root, as_of, cycle_id, history, n_trees)
+        write_partitions(spark.createDataFrame([out], DECISION_SCHEMA), decisions, ["cycle_id"])
+    if out["promote"] and _stored_decision(spark, finished, cycle_id) is None:
+        _promote(spark, tables_dir, root, as_of, out["production_version"])
+        write_partitions(spark.createDataFrame([out], DECISION_SCHEMA), finished, ["cycle_id"])
     return out
 
 
-CYCLE_SCHEMA_COLUMNS = [c.split()[0] for c in CYCLE_SCHEMA.split(", ")]
-
-
 def retrain_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The scheduled cycle at ``as_of`` (default 2026-12-20 02:00), as one row."""
     root = job_folder(spark, tables_dir, "retrain_cycle")
@@ -828,22 +863,20 @@ def retrain_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
 def daily_cycle_replay(spark: SparkSession, tables_dir: str, hour: int = 2) -> DataFrame:
     """Replay the daily cycle at ``hour``:00 over the landing period, carrying the
     production model, the pending set and the history from each day's decision
-    to the next. One row per day on which the pending snapshot changed (other
-    days repeat the previous day's inputs and decision and are not rerun)."""
+    to the next. One row per day. A day without new files that follows a day
+    without promotion has the same inputs, so it repeats that day's decision."""
     root = job_folder(spark, tables_dir, "daily_cycle_replay")
-    listing = lc.pending_listing(read_recordings(spark, tables_dir))
     # The first cycle that sees a file: the next hour:00 at or after its landing.
-    first_cycle = F.date_trunc(
-        "day", F.col("landed_at") - F.expr(f"INTERVAL {hour} HOURS") - F.expr("INTERVAL 1 MICROSECOND")
-    ) + F.expr(f"INTERVAL 1 DAY") + F.expr(f"INTERVAL {hour} HOURS")
-    days = (
-        listing.select(F.date_format(first_cycle, "yyyy-MM-dd HH:mm:ss").alias("as_of"))
-        .distinct().orderBy("as_of").collect()
-    )
-    out = []
-    for d in days:
-        as_of = d["as_of"]
-        res = run_cycle(spark, tables_dir, root, as_of)
-        prod = _registry(spark, tables_dir, root).production()
-        out.append({"as_of": as_of, **res, "production_version": int(prod["version"])})
-    return spark.createDataFrame(out, "as_of string, " + CYCLE_SCHEMA + ", production_version bigint")
+    late = F.col("landed_at") - F.expr(f"INTERVAL {hour} HOURS") - F.expr("INTERVAL 1 MICROSECOND")
+    landing = lc.pending_listing(read_recordings(spark, tables_dir)).select(F.date_add(late.cast("date"), 1).alias("day"))
+    busy = {row["day"] for row in landing.distinct().collect()}
+    rows: list[dict] = []
+    for i in range((max(busy) - min(busy)).days + 1 if busy else 0):
+        day = min(busy) + timedelta(days=i)
+        as_of = f"{day} {hour:02d}:00:00"
+        if day in busy or rows[-1]["promote"]:
+            rows.append(run_cycle(spark, tables_dir, root, as_of))
+        else:
+            rows.append({**rows[-1], "as_of": as_of})
+    columns = ["as_of", *CYCLE_SCHEMA_COLUMNS, "production_version"]
+    return spark.createDataFrame(rows, DECISION_SCHEMA).select(*columns)

@@ -63,6 +63,14 @@ def cycle_snapshot(recordings: DataFrame, detections: DataFrame, as_of: str) ->
     )
 
 
+def listing_digest(recordings: DataFrame, as_of: str) -> str:
+    """A digest of the files a cycle at ``as_of`` can see: history, and what has
+    landed in pending by then, with sizes and times."""
+    seen = (F.col("folder") == HISTORY) | (F.col("landed_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    one = F.xxhash64("path", "size_bytes", "landed_at", "modified_at").cast("decimal(38,0)")
+    return str(recordings.where(seen).agg(F.sum(one)).first()[0])
+
+
 def still_pending(recordings: DataFrame) -> DataFrame:
     """Pending recordings not yet in history under the same name and modification
     time (two nulls equal); ``redelivery`` marks a name that history already has."""

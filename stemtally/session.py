@@ -14,6 +14,8 @@ import os
 from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "stemtally.workspace"
+# Folder of a model registry that all jobs of the session share.
+REGISTRY_CONF = "stemtally.registry"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
