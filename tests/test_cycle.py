@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
@@ -72,3 +74,16 @@ def test_a_trained_model_can_be_promoted_and_monitored(spark, workspace, tmp_pat
         assert os.path.isdir(folder)
     finally:
         spark.conf.unset("stemtally.registry")
+
+
+def test_replay_has_every_day_and_carries_promotions(spark, workspace, monkeypatch):
+    monkeypatch.setattr(jobs, "run_cycle", partial(jobs.run_cycle, n_trees=3))
+    days = jobs.daily_cycle_replay(spark, tables_dir(TABLES)).collect()
+    dates = [date.fromisoformat(d.as_of[:10]) for d in days]
+    assert dates == [dates[0] + timedelta(days=i) for i in range(len(dates))]
+    for before, after in zip(days, days[1:]):
+        if before.promote:  # its files are history by the next day
+            assert after.n_files < before.n_files
+        if not after.promote:
+            assert after.production_version == before.production_version
+    assert jobs.daily_cycle_replay(spark, tables_dir(TABLES)).collect() == days
