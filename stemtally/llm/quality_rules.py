@@ -2,10 +2,13 @@
 
 Two base rules are fixed: a document needs a minimum of words, and only a small
 share of them may lie in five-word windows that the document repeats. All other
-limits are fences around what is usual for the document's language and source.
-Each (language, source) group has one quantile sketch per measure; a small
-group uses the merged sketches of its language, or of the corpus. The limits
-are joined back onto the documents. Everything is a built-in column function.
+limits follow from what is usual for the document's language and source. Each
+(language, source) group has one quantile sketch per measure. A limit lies
+beyond a high quantile of the group, but never beyond the same limit of the
+language and of the corpus, so a source full of junk cannot raise its own. The
+limits are joined back onto the documents, and a document fails if its count is
+more than chance makes of the limit in a text of its length. Everything is a
+built-in column function.
 """
 
 from __future__ import annotations
@@ -23,15 +26,20 @@ SYMBOLS = "[#*$%&|<>]"
 SHOUTED = "[A-Z]{2,}"
 WORD = r"[^\x20\x09-\x0D]"
 
-# A limit lies FENCE quartile ranges outside the middle half of its group, and
-# at least the measure's slack, so that groups of nearly equal documents don't
-# reject ordinary ones.
+# A limit lies FENCE times as far from the group's median as the quantile HIGH
+# does. It holds as long as less than 1 - HIGH of the corpus is junk.
+HIGH = 0.8
 FENCE = 4.0
-SLACK = {"word_length": 3.0, "symbol_share": 0.25, "shouted_share": 0.25, "dup_line_share": 0.6}
-TWO_SIDED = ("word_length",)
-# Shares of a short text scatter: its limits are wider by slack * SHORT / words.
-SHORT = 20
-# A group of fewer documents uses the sketches of its language, or of all.
+# Counts scatter by chance around what a rate predicts; so many deviations pass.
+DEVIATIONS = 3.0
+# Added to counts before they become rates: that a short text has no symbol
+# doesn't show that a long one has none.
+UNSEEN = 0.5
+MEASURES = ("word_length", "symbols", "shouted", "dup_lines")
+# Languages differ in word length by nature: the corpus sets no limit on it, and
+# short words are as odd as long ones.
+BY_LANGUAGE = "word_length"
+# A group of fewer documents has no limits of its own.
 MIN_GROUP = 200
 # Groups whose limits are sent to every executor (about 100 bytes each).
 # Beyond that many, the limits are joined by a shuffle.
@@ -94,43 +102,44 @@ def counts(text: Column, with_repeats: bool = True) -> Column:
     return F.struct(let(words(text), count).alias("words"), let(with_word, lines).alias("lines"))
 
 
-def _shares(found: Column) -> dict[str, Column]:
-    """The measures that fences are built on, from the counts."""
+def _measures(found: Column) -> dict[str, tuple[Column, Column]]:
+    """What is counted for each measure, and in how many words or lines."""
     n_words = F.greatest(found["words"]["n_words"], F.lit(1))
     return {
-        "word_length": found["words"]["word_chars"] / n_words,
-        "symbol_share": found["words"]["n_symbols"] / n_words,
-        "shouted_share": found["words"]["n_shouted"] / n_words,
-        "dup_line_share": found["lines"]["n_dup_lines"] / F.greatest(found["lines"]["n_lines"], F.lit(1)),
+        "word_length": (found["words"]["word_chars"], n_words),
+        "symbols": (found["words"]["n_symbols"], n_words),
+        "shouted": (found["words"]["n_shouted"], n_words),
+        "dup_lines": (found["lines"]["n_dup_lines"], F.greatest(found["lines"]["n_lines"], F.lit(1))),
     }
 
 
 def fences(counted: DataFrame, column: str) -> DataFrame:
-    """(lang, source, limits) for every group of documents; ``limits`` has a
-    low and a high limit per measure, and ``column`` holds the counts. Null
-    languages and sources are groups too."""
+    """(lang, source, limits) for every group of documents; ``limits`` has the
+    lowest and the highest usual rate per measure, and ``column`` holds the
+    counts. Null languages and sources are groups too."""
     measured = counted.select(
         F.col("lang").cast("string"), F.col("source").cast("string"),
-        *[m.cast("double").alias(name) for name, m in _shares(F.col(column)).items()],
+        *[((n + UNSEEN) / size).alias(name) for name, (n, size) in _measures(F.col(column)).items()],
     )
     own = materialized(
         measured.groupBy("lang", "source").agg(
-            F.count("*").alias("docs"), *[F.kll_sketch_agg_double(m).alias(m) for m in SLACK]
+            F.count("*").alias("docs"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
         )
     )
 
     def merged(by: list[str]) -> DataFrame:
         return own.groupBy(*by).agg(
-            F.sum("docs").alias("docs"), *[F.kll_merge_agg_double(m).alias(m) for m in SLACK]
+            F.sum("docs").alias("docs"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]
         )
 
     def limits(sketches: DataFrame) -> Column:
         out = []
-        for name, slack in SLACK.items():
-            low, high = (F.kll_sketch_get_quantile_double(sketches[name], F.lit(q)) for q in (0.25, 0.75))
-            margin = F.greatest(FENCE * (high - low), F.lit(slack))
-            bottom = low - margin if name in TWO_SIDED else F.lit(float("-inf"))
-            out += [bottom.alias(f"{name}_low"), (high + margin).alias(f"{name}_high")]
+        for name in MEASURES:
+            low, middle, high = (
+                F.kll_sketch_get_quantile_double(sketches[name], F.lit(q)) for q in (1 - HIGH, 0.5, HIGH)
+            )
+            bottom = F.greatest(middle - FENCE * (middle - low), F.lit(0.0)) if name == BY_LANGUAGE else F.lit(0.0)
+            out += [bottom.alias(f"{name}_low"), (middle + FENCE * (high - middle)).alias(f"{name}_high")]
         return F.struct(*out)
 
     by_lang = merged(["lang"])
@@ -138,15 +147,21 @@ def fences(counted: DataFrame, column: str) -> DataFrame:
     overall = merged([])
     overall = overall.select(limits(overall).alias("all_limits"))
     groups = own.select("lang", "source", "docs", limits(own).alias("own_limits")).alias("g")
+
+    def strictest(name: str) -> list[Column]:
+        from_own = F.when(F.col("g.docs") >= MIN_GROUP, F.col("own_limits"))
+        from_lang = F.when(F.col("l.docs") >= MIN_GROUP, F.col("lang_limits"))
+        # Nulls, the limits of small groups, are passed over.
+        found = [from_own, F.col("lang_limits")] if name == BY_LANGUAGE else [from_own, from_lang, F.col("all_limits")]
+        return [
+            F.greatest(*[x[f"{name}_low"] for x in found]).alias(f"{name}_low"),
+            F.least(*[x[f"{name}_high"] for x in found]).alias(f"{name}_high"),
+        ]
+
     return materialized(
         groups.join(by_lang.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")), "left")
         .crossJoin(F.broadcast(overall))  # one row
-        .select(
-            "g.lang", "g.source",
-            F.when(F.col("g.docs") >= MIN_GROUP, F.col("own_limits"))
-            .when(F.col("l.docs") >= MIN_GROUP, F.col("lang_limits"))
-            .otherwise(F.col("all_limits")).alias("limits"),
-        )
+        .select("g.lang", "g.source", F.struct(*[x for name in MEASURES for x in strictest(name)]).alias("limits"))
     )
 
 
@@ -159,10 +174,10 @@ def _judged(counted: DataFrame, column: str, limits: DataFrame) -> DataFrame:
     ).eqNullSafe(limits["source"])
     found = counted[column]
     within = F.lit(True)
-    for measure, value in _shares(found).items():
-        wider = SLACK[measure] * SHORT / F.greatest(found["words"]["n_words"], F.lit(1))
-        within &= value.between(
-            limits["limits"][f"{measure}_low"] - wider, limits["limits"][f"{measure}_high"] + wider
+    for measure, (n, size) in _measures(found).items():
+        low, high = (limits["limits"][f"{measure}_{end}"] * size for end in ("low", "high"))
+        within &= n.between(
+            low - DEVIATIONS * F.sqrt(low) - DEVIATIONS**2, high + DEVIATIONS * F.sqrt(high) + DEVIATIONS**2
         )
     of_words = found["words"]
     failed = (of_words["n_words"] < MIN_WORDS) | (
