@@ -1,11 +1,11 @@
-"""Credential spans, judged by how many owners share them.
+"""Credential spans, judged by how many owners and repositories share them.
 
 Base spans are assignments (``password = ...``), access keys (``AKIA...``) and
 long hexadecimal runs. Further candidates are long tokens that mix digits with
 upper- and lower-case letters. A real credential belongs to one owner, while an
 example from a manual turns up with many. So every candidate is hashed and
 counted over the corpus by distinct repositories and owners. Candidates that
-few owners hold are added to the spans as ``key``; of the base spans, which
+few owners hold in few repositories are added to the spans as ``key``; of the base spans, which
 always stay, the counts tell live-looking ones from copied ones.
 """
 
@@ -34,6 +34,9 @@ KEY = re.compile(r"[A-Za-z0-9+/_-]{24,}")
 MIN_VALUE = 12
 # A secret held by more owners than this is taken for a copied example.
 MAX_OWNERS = 2
+# Likewise for repositories: an owner may keep a credential in several, but not
+# in ever more of them.
+MAX_REPOSITORIES = 10
 
 CANDIDATE = "struct<kind:int,start:int,end:int,hash:binary>"
 FOUND_SCHEMA = (
@@ -99,12 +102,14 @@ def _find_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def find_secrets(
-    docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = MAX_OWNERS
+    docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = MAX_OWNERS,
+    max_repositories: int = MAX_REPOSITORIES,
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_assign, n_access, n_hex,
     base_sha256 (of the base spans as text), ``spans`` (all spans, as
     ``kind:start:end`` joined by commas), and n_live and n_copied, which count
-    the spans by whether at most ``max_owners`` owners hold the secret.
+    the spans by whether at most ``max_owners`` owners hold the secret, in at most
+    ``max_repositories`` repositories.
 
     A null text has no spans. Rows without an owner belong to one nameless
     owner; likewise for repositories.
@@ -124,7 +129,7 @@ def find_secrets(
         F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
     )
     holders = materialized(holders)
-    live = F.col("owners") <= max_owners
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     kind = F.element_at(F.array(*[F.lit(k) for k in KINDS]), F.col("span.kind") + 1)
     label = F.concat_ws(":", kind, F.col("span.start"), F.col("span.end"))
     place = F.struct(F.col("span.start"), F.col("span.kind"), label.alias("label"))
