@@ -25,5 +25,34 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert by_id.n_links[300:].sum() == 0 and by_id.kept[300:].all()
 
 
+def test_each_length_is_compared_by_itself(spark):
+    rng = np.random.default_rng(5)
+    short, long = rng.normal(size=(40, 8)), rng.normal(size=(1, 9))
+    pair = np.concatenate((short[:1], short[:1] * 2))
+    rows = [(i, v.tolist()) for i, v in enumerate([*short, *pair, *long])]
+    found = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas()
+    links = found.set_index("vec_id").n_links
+    assert links[[0, 40, 41]].min() >= 2 and links[42] == 0
+    assert set(found[found.vec_id.isin([0, 40, 41])].component_id) == {0}
+
+
+def test_equal_vectors_are_compared_once(spark, monkeypatch):
+    compared = []
+    plan = embedding_dedup.Codes.plan.__func__
+
+    def noted(cls, dims, vectors, *rest):
+        compared.append(vectors)
+        return plan(cls, dims, vectors, *rest)
+
+    monkeypatch.setattr(embedding_dedup.Codes, "plan", classmethod(noted))
+    base = np.random.default_rng(5).normal(size=(3, 64))
+    near = base[0] + 0.01
+    rows = [(i, base[0].tolist()) for i in range(500)] + [(500, near.tolist()), (501, base[1].tolist())]
+    found = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas()
+    assert compared == [3]
+    assert found.sort_values("vec_id").n_links.tolist() == [500] * 501 + [0]
+    assert found[found.kept].vec_id.tolist() in ([0, 501], [501, 0])
+
+
 def test_empty_table(spark):
     assert embedding_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
