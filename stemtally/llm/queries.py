@@ -6,6 +6,8 @@ returns one row per document, piece or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ from stemtally.llm.rule_ensemble import score_quality
 from stemtally.llm.secrets import find_secrets
 from stemtally.llm.simhash import simhash_groups
 from stemtally.llm.text import bucket, read_table
+from stemtally.llm.token_counts import token_counts
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +90,8 @@ def domain_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     get their target shares."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     return mixing_rates(docs, label_domains(labels))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and byte-pair tokens of each document, and whether they exceed 512 tokens."""
+    return token_counts(read_table(spark, tables_dir, "documents"), tokenizer_definition(tokenizer_file("byte_bpe_50k.json")))
