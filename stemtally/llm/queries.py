@@ -22,6 +22,7 @@ from stemtally.llm.rule_ensemble import score_quality
 from stemtally.llm.secrets import find_secrets
 from stemtally.llm.simhash import simhash_groups
 from stemtally.llm.text import bucket, read_table
+from stemtally.llm.token_alignment import alignment_statistics
 from stemtally.llm.token_counts import token_counts
 
 
@@ -95,3 +96,12 @@ def domain_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and byte-pair tokens of each document, and whether they exceed 512 tokens."""
     return token_counts(read_table(spark, tables_dir, "documents"), tokenizer_definition(tokenizer_file("byte_bpe_50k.json")))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return alignment_statistics(
+        read_table(spark, tables_dir, "documents"), tokenizer_definition(tokenizer_file("byte_bpe_50k.json")), model
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,3 +57,21 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def frequent(counts: DataFrame, n: str, at_most: int) -> pd.DataFrame:
+    """The rows of ``counts`` with the largest values of ``n`` (1 or more), on the
+    driver: all from a limit on, which is set so that they are ``at_most``.
+
+    The limit comes from a small table of how many rows have which magnitude, so
+    no task sends rows that are dropped later.
+    """
+    magnitude = F.floor(16 * F.log2(n)).cast("int")
+    sizes = counts.groupBy(magnitude.alias("magnitude")).count().orderBy(F.col("magnitude").desc()).collect()
+    room, limit = at_most, None
+    for row in sizes:
+        room -= row["count"]
+        if room < 0:
+            break
+        limit = row["magnitude"]
+    return counts.where(magnitude >= limit if limit is not None else F.lit(False)).toPandas()
