@@ -28,6 +28,11 @@ def is_recording_name(file_id: Column | str) -> Column:
     return f.endswith(".csv") & ~f.contains("/")
 
 
+def skip_reason(file_id: Column | str) -> Column:
+    """Why a name that is no recording's is passed over."""
+    return F.when(col_or(file_id).contains("/"), "subfolder").otherwise("extension")
+
+
 def recording_name(file_id: Column | str) -> Column:
     """The file name up to its first dot, or the whole name when it has none."""
     return F.substring_index(col_or(file_id), ".", 1)

@@ -45,22 +45,6 @@ def by_track(rows: DataFrame) -> DataFrame:
     return rows.repartition(n, *TRACK_KEY)
 
 
-def drop_line_copies(rows: DataFrame) -> DataFrame:
-    """Remove landed copies of a line (same file and row_seq) inside the track window.
-
-    Copies share their object_id, so they meet in the same track partition; the
-    filter keeps the sort, and the next window over the same spec needs neither
-    a new exchange nor a new sort.
-    """
-    prev_seq = F.lag("row_seq").over(_seq_window())
-    return (
-        by_track(rows)
-        .withColumn("_prev_seq", prev_seq)
-        .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("row_seq")))
-        .drop("_prev_seq")
-    )
-
-
 def with_raw_velocity(rows: DataFrame) -> DataFrame:
     """Add ``velocity``: change in x over change in frame number since the previous
     row of the track in file order; null on a track's first row, on a null input
@@ -68,7 +52,7 @@ def with_raw_velocity(rows: DataFrame) -> DataFrame:
     w = _seq_window()
     dx = F.col("centroids_x") - F.lag("centroids_x").over(w)
     dframe = F.col("frames") - F.lag("frames").over(w)
-    return drop_line_copies(rows).withColumn("velocity", safe_divide(dx, dframe))
+    return by_track(rows).withColumn("velocity", safe_divide(dx, dframe))
 
 
 def track_summary(velocity_rows: DataFrame) -> DataFrame:
@@ -183,7 +167,7 @@ def repeated_frames(rows: DataFrame) -> DataFrame:
         exact = exact & s
     prev_frames = F.lag("frames").over(w)
     return (
-        drop_line_copies(rows)
+        by_track(rows)
         .select(
             *TRACK_KEY, "row_seq", "frames",
             prev_frames.alias("_prev_frames"),

@@ -23,7 +23,7 @@ from stemtally.config import (
     RAW_FIELDS, RUN_BASELINE, RUN_MONITORING, RUN_RETRAINING,
 )
 from stemtally.functions.expressions import (
-    counted_flag, is_recording_name, label_flag, label_is_known,
+    counted_flag, is_recording_name, label_flag, label_is_known, skip_reason,
 )
 from stemtally.operators.sampling import balance_classes, class_weights
 from stemtally.operators.scaling import approx_quartile_table, minmax_scale
@@ -47,7 +47,7 @@ from stemtally.plans.sinks import (
 )
 from stemtally.session import REGISTRY_CONF, workspace
 from stemtally.sources import fs
-from stemtally.sources.scan import distinct_lines, positional, scan_recordings
+from stemtally.sources.scan import positional, scan_recordings
 from stemtally.sources.tables import (
     read_detections, read_metric_runs, read_model_versions, read_recordings,
 )
@@ -55,7 +55,7 @@ from stemtally.sources.tables import (
 NINE = list(RAW_FIELDS)
 
 # Version of the on-disk layout of the job folders.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 
 def job_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
@@ -99,14 +99,14 @@ def _one_row(spark, row: dict, schema: str) -> DataFrame:
 
 def csv_folder_scan(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Rows of every recording (*.csv directly in its folder), typed by position,
-    tagged with folder, file and recording name; line copies collapse."""
-    return distinct_lines(_scan(spark, tables_dir, folder))
+    tagged with folder, file and recording name."""
+    return _scan(spark, tables_dir, folder)
 
 
 def positional_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed rows of both folders with the nine fields named and typed by
     position, whatever the header says."""
-    return distinct_lines(positional(read_detections(spark, tables_dir)))
+    return positional(read_detections(spark, tables_dir))
 
 
 def source_name_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,8 +154,7 @@ def ignored_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed files the recording scan skips, with the reason and their row count."""
     rec = read_recordings(spark, tables_dir)
     skipped = rec.where(~is_recording_name("file_id")).select(
-        "path", "folder", "file_id",
-        F.when(F.col("file_id").contains("/"), "subfolder").otherwise("extension").alias("reason"),
+        "path", "folder", "file_id", skip_reason("file_id").alias("reason"),
     )
     counts = (
         read_detections(spark, tables_dir)
@@ -402,7 +401,7 @@ def error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_set_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History plus pending, a pending file replacing its history namesake whole."""
-    merged = merge_training_set(distinct_lines(_scan(spark, tables_dir, [HISTORY, PENDING])))
+    merged = merge_training_set(_scan(spark, tables_dir, [HISTORY, PENDING]))
     return merged.select(*MERGED_COLUMNS)
 
 
@@ -644,26 +643,24 @@ def _history_store(spark, root):
 
 
 def _archive(spark, root: str, history_rows: DataFrame, history_listing: DataFrame,
-             moved_rows: DataFrame, moved_listing: DataFrame):
-    """Upsert moved files into the history store, seeding it on first use."""
+             moved_rows: DataFrame, moved_listing: DataFrame, afresh: bool = False):
+    """Upsert moved files into the history store. The store's files are kept, or,
+    on first use and with ``afresh``, the listed history files."""
     from stemtally.plans.archive import delivery_id
     store = _history_store(spark, root)
-    current_rows, current_listing = store.rows(), store.listing()
-    if current_listing is None:
-        seed_listing = history_listing.select(
-            "file_id", delivery_id(F.lit(HISTORY), "file_id", "landed_at", "modified_at").alias("delivery"),
-            "landed_at", "modified_at", "size_bytes",
-        )
-        seed_rows = history_rows.join(seed_listing.select("file_id", "delivery"), "file_id", "inner")
-        current_rows, current_listing = seed_rows, seed_listing
-        store.replace(seed_rows, seed_listing)
-    moved = moved_listing.select(
-        "file_id", delivery_id(F.lit(PENDING), "file_id", "landed_at", "modified_at").alias("delivery"),
-        "landed_at", "modified_at", "size_bytes",
-    )
-    new_rows = moved_rows.join(moved.select("file_id", "delivery"), "file_id", "inner")
-    kept = current_listing.join(moved.select("file_id"), "file_id", "left_anti")
-    store.replace(new_rows, kept.unionByName(moved))
+
+    def deliveries(listing: DataFrame, folder: str) -> DataFrame:
+        delivery = delivery_id(F.lit(folder), "file_id", "size_bytes", "landed_at", "modified_at")
+        return listing.select("file_id", delivery.alias("delivery"), "landed_at", "modified_at", "size_bytes")
+
+    current = None if afresh else store.listing()
+    moved = deliveries(moved_listing, PENDING)
+    held = deliveries(history_listing, HISTORY) if current is None else current.drop("write")
+    kept = held.join(moved.select("file_id"), "file_id", "left_anti")
+    rows = moved_rows.join(moved.select("file_id", "delivery"), "file_id", "inner")
+    if current is None:
+        rows = rows.unionByName(history_rows.join(kept.select("file_id", "delivery"), "file_id", "inner"))
+    store.replace(rows, kept.unionByName(moved))
     return store
 
 
@@ -675,13 +672,13 @@ def archive_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec = read_recordings(spark, tables_dir)
     # Only pending files are picked by name; history keeps whatever it holds.
     landed = positional(read_detections(spark, tables_dir).where(F.col("folder") == HISTORY))
-    hist_rows = distinct_lines(landed).withColumn("source", F.lit(HISTORY))
+    hist_rows = landed.withColumn("source", F.lit(HISTORY))
     pend_rows = csv_folder_scan(spark, tables_dir, PENDING).withColumn("source", F.lit(PENDING))
     hist_listing = rec.where(F.col("folder") == HISTORY)
     moved_listing = lc.pending_listing(rec)
     cols = ["file_id", "row_seq", "source", *NINE]
     store = _archive(spark, root, hist_rows.select(*cols), hist_listing,
-                     pend_rows.select(*cols), moved_listing)
+                     pend_rows.select(*cols), moved_listing, afresh=True)
     # The listing of both folders after the move, kept beside the store.
     moved_names = moved_listing.select("file_id", F.lit(True).alias("_moved"))
     listing = (
@@ -694,7 +691,7 @@ def archive_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     listing.checkpoint(eager=True).write.mode("overwrite").parquet(os.path.join(root, "recordings"))
     left = positional(read_detections(spark, tables_dir).where(F.col("folder") == PENDING))
-    left = distinct_lines(left.where(~is_recording_name("file_id")))
+    left = left.where(~is_recording_name("file_id"))
     left.write.mode("overwrite").parquet(os.path.join(root, "pending"))
     return store.rows().select(*cols)
 
@@ -764,7 +761,7 @@ def _cycle_files(spark, root: str, rec: DataFrame, det: DataFrame, as_of: str) -
 
 
 def _rows_of_files(det: DataFrame, files: DataFrame) -> DataFrame:
-    return distinct_lines(scan_recordings(det, PENDING)).join(files.select("file_id"), "file_id", "left_semi")
+    return scan_recordings(det, PENDING).join(files.select("file_id"), "file_id", "left_semi")
 
 
 def _decide_cycle(
@@ -790,7 +787,7 @@ def _decide_cycle(
         history = (
             stored.where(is_recording_name("file_id")).withColumn("folder", F.lit(HISTORY))
             .withColumn("name", F.substring_index("file_id", ".", 1))
-            if stored is not None else distinct_lines(scan_recordings(det, HISTORY))
+            if stored is not None else scan_recordings(det, HISTORY)
         )
     cols = ["folder", "file_id", "name", "row_seq", *NINE]
     merged = merge_training_set(history.select(*cols).unionByName(pending_rows.select(*cols)))
@@ -819,7 +816,7 @@ def _promote(spark, tables_dir: str, root: str, as_of: str, version: int) -> Non
     if files.isEmpty():  # moved by an attempt that failed later
         return
     cols = ["file_id", "row_seq", "source", *NINE]
-    history = distinct_lines(positional(det.where(F.col("folder") == HISTORY))).withColumn("source", F.lit(HISTORY))
+    history = positional(det.where(F.col("folder") == HISTORY)).withColumn("source", F.lit(HISTORY))
     moved = _rows_of_files(det, files).withColumn("source", F.lit(PENDING))
     _archive(
         spark, root, history.select(*cols), rec.where(F.col("folder") == HISTORY), moved.select(*cols),

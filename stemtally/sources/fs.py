@@ -33,3 +33,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def raw_path(spark: SparkSession, path: str) -> str:
+    """The path part of a path's full URI, with special characters escaped."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toUri().getRawPath()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file; its new folder is made if need be."""
+    fs, p = _fs_and_path(spark, source)
+    _, to = _fs_and_path(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(p, to):
+        raise OSError(f"can't move {source} to {target}")

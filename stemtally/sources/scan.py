@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from stemtally.config import DOUBLE_FIELDS, RAW_FIELDS
 from stemtally.functions.expressions import is_recording_name, nan_to_null, recording_name
 
-LINE_KEY = ("folder", "file_id", "row_seq")
-
 # Types of the nine positional fields.
 FIELD_TYPES = {
     "object_id": "bigint",
@@ -82,12 +80,3 @@ def scan_recordings(detections: DataFrame, folder: str | Iterable[str] | None =
         "row_seq",
         *typed_fields(df),
     )
-
-
-def distinct_lines(rows: DataFrame) -> DataFrame:
-    """One row per (folder, file_id, row_seq): landed copies of a line collapse.
-
-    Copies of a line are identical, so keeping any one of them is exact. A
-    repeated line of the file has its own row_seq and stays.
-    """
-    return rows.dropDuplicates(list(LINE_KEY))

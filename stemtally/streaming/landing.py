@@ -1,228 +1,241 @@
-"""Structured Streaming over a landing folder of recording files.
-
-The stream source is the landing folder itself, read as a stream of *files*
-(``binaryFile`` without its content column, so file bodies are not loaded):
-one row per newly landed ``*.csv`` name, header-only files included, oldest
-modification time first. Each micro-batch (``foreachBatch``) then reads its
-files whole with the batch CSV reader, numbers their lines, types them and
-replaces them in the pending table. The stream's checkpoint records which
-files were taken, so a restart picks up only new ones, and every write is an
-idempotent partition overwrite, so a replayed batch changes nothing.
-
-Exact per-file statistics (file order, quantiles) need whole files, which is
-why the work happens per batch of whole files and needs no watermark or
-state store.
+"""Structured Streaming of recording deliveries.
+
+A delivery is a file with its size and times, so a file that is delivered again is a
+new delivery, which a stream of paths would miss. Each run first lists the landing
+place and appends the deliveries it has not seen to a small table, a few per file of
+that table. The stream reads this table, one file per micro-batch. A batch reads its
+recordings whole and puts what is derived from them into stores in which a later
+delivery replaces an earlier one (``stemtally.plans.archive``).
+
+The stream's checkpoint remembers which deliveries were taken. A batch that runs again
+after a failure finds its deliveries in the stores and changes nothing. Since the
+latest delivery wins wherever it comes, results don't depend on batches or restarts.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stemtally.config import ERROR_THRESHOLD, MIN_FILES, PENDING, RUN_MONITORING
-from stemtally.functions.expressions import counted_flag, label_flag
+from stemtally.functions.expressions import counted_flag, is_recording_name, label_flag, skip_reason
+from stemtally.operators.materialize import materialized
+from stemtally.operators.sampling import number_rows
+from stemtally.operators.voting import count_errors
+from stemtally.plans.archive import FileStore, delivery_id
 from stemtally.plans.evaluation import evaluate
 from stemtally.plans.features import prepare_features
 from stemtally.plans.lifecycle import retrain_decision, run_id_for
 from stemtally.plans.registry import scorer_for
-from stemtally.plans.sinks import metric_record, write_metrics, write_partitions
+from stemtally.plans.sinks import metric_record, write_metrics, write_run_rows
 from stemtally.sources import fs
-from stemtally.sources.csv_folder import file_name_of, read_recording_files
+from stemtally.sources.csv_folder import count_lines, list_files, read_recording_files
+from stemtally.sources.scan import scan_recordings
 
-# Largest number of newly landed files one micro-batch takes.
-MAX_FILE_AGE = "36500d"
-MAX_FILES_PER_BATCH = 1000
-
-# The fixed schema of Spark's binary-file source.
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# About so many deliveries are taken at once.
+FILES_PER_BATCH = 1000
+# Announced deliveries are taken however long a stream was stopped.
+MAX_AGE = "36500d"
 
+DELIVERY_COLUMNS = ("path", "folder", "file_id", "size_bytes", "modified_at", "landed_at")
 TYPED_COLUMNS = (
     "file_id", "name", "row_seq", "landed_at", "object_id", "centroids_x", "centroids_y",
     "aspect_ratio", "area", "frames", "scores", "counted", "ground_truth",
 )
 
+# What a store keeps of a recording's rows.
+Derive = Callable[[DataFrame], DataFrame] | None
+
+
+class Landing(Protocol):
+    """A place where recordings arrive."""
+
+    def deliveries(self) -> DataFrame:
+        """DELIVERY_COLUMNS of all files that are there now, misnamed ones included."""
+
+    def rows(self, files: DataFrame) -> DataFrame:
+        """Recording rows of the given deliveries."""
+
+    def row_counts(self, files: DataFrame) -> DataFrame:
+        """(path, n_rows) of the given deliveries, whatever their names."""
+
 
 @dataclass
-class LandingPaths:
-    """Where a landing stream keeps its outputs and its checkpoint."""
+class FolderLanding:
+    """A folder of CSV files. A file lands when it was last modified."""
 
-    root: str
+    spark: SparkSession
+    folder: str
+    label: str = PENDING
 
-    @property
-    def checkpoint(self) -> str:
-        return os.path.join(self.root, "checkpoint")
+    def deliveries(self) -> DataFrame:
+        return list_files(self.spark, self.folder).select(
+            F.concat_ws("/", F.lit(self.label), "file_id").alias("path"), F.lit(self.label).alias("folder"), "file_id",
+            "size_bytes", "modified_at", F.col("modified_at").alias("landed_at"),
+        )
 
-    @property
-    def files(self) -> str:
-        return os.path.join(self.root, "files")
+    def _paths(self, files: DataFrame) -> list[str]:
+        """File paths of one batch of deliveries, for Spark's file readers."""
+        return [os.path.join(self.folder, row["file_id"]) for row in files.select("file_id").collect()]
 
-    @property
-    def rows(self) -> str:
-        return os.path.join(self.root, "rows")
+    def rows(self, files: DataFrame) -> DataFrame:
+        return read_recording_files(self.spark, self._paths(files), self.label)
 
-    @property
-    def raw_rows(self) -> str:
-        return os.path.join(self.root, "raw_rows")
+    def row_counts(self, files: DataFrame) -> DataFrame:
+        lines = count_lines(self.spark, self.folder, self._paths(files))
+        return lines.select(
+            F.concat_ws("/", F.lit(self.label), "file_id").alias("path"), F.greatest(F.col("n") - 1, F.lit(0)).alias("n_rows")
+        )
 
-    @property
-    def counts(self) -> str:
-        return os.path.join(self.root, "counts")
-
-
-def landed_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of newly landed recording names: path, file_id, landed_at, size."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", False)
-        # A recording counts however long after the newest one it is dated.
-        .option("maxFileAge", MAX_FILE_AGE)
-    )
-    # Each micro-batch hands its file names to the batch reader, so its size is
-    # always bounded.
-    reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger or MAX_FILES_PER_BATCH))
-    files = reader.load(landing_dir)
-    return files.select(
-        F.col("path"),
-        file_name_of(F.col("path")).alias("file_id"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("length").alias("size_bytes"),
-    )
 
+@dataclass
+class TableLanding:
+    """Recordings that a loader puts into the tables ``recordings`` and ``detections``."""
 
-def _file_key(c: str = "file_id"):
-    return F.substring(F.sha2(F.col(c), 256), 1, 24)
+    recordings: DataFrame
+    detections: DataFrame
 
+    def deliveries(self) -> DataFrame:
+        return self.recordings.select(*DELIVERY_COLUMNS)
 
-def with_listing_times(files: DataFrame, listing: DataFrame | None) -> DataFrame:
-    """Take each file's landing time from the deployment's file listing when it
-    has one (microsecond precision), else from the file's modification time."""
-    if listing is None:
-        return files
-    known = listing.select("file_id", F.col("landed_at").alias("_listed_at"))
-    return (
-        files.join(known, "file_id", "left")
-        .withColumn("landed_at", F.coalesce("_listed_at", "landed_at"))
-        .drop("_listed_at")
-    )
+    def rows(self, files: DataFrame) -> DataFrame:
+        key = ["folder", "file_id"]
+        return scan_recordings(self.detections).join(files.select(*key), key, "left_semi")
 
+    def row_counts(self, files: DataFrame) -> DataFrame:
+        key = ["folder", "file_id"]
+        return self.detections.join(files.select("path", *key), key).groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
 
-def ingest_batch(
-    batch: DataFrame, landing_dir: str, paths: LandingPaths, listing: DataFrame | None = None
-) -> DataFrame:
-    """Take one micro-batch of whole files into the pending tables.
 
-    The batch lists at most ``maxFilesPerTrigger`` names, so only those names
-    reach the driver, to hand them to the batch CSV reader.
-    """
-    spark = batch.sparkSession
-    files = with_listing_times(batch.select("file_id", "landed_at", "size_bytes"), listing)
-    files = files.withColumn("file_key", _file_key())
-    write_partitions(files, paths.files, ["file_key"])
-    names = [r["file_id"] for r in files.select("file_id").collect()]
-    if not names:
-        return files
-    raw = read_recording_files(spark, [os.path.join(landing_dir, n) for n in names], PENDING)
-    raw = raw.join(files.select("file_id", "landed_at"), "file_id", "inner")
-    keyed = raw.withColumn("file_key", _file_key())
-    write_partitions(keyed.repartitionByRange("file_key", "row_seq"), paths.raw_rows, ["file_key"])
-    typed = raw.select(
-        "file_id", "name", "row_seq", "landed_at", "object_id", "centroids_x", "centroids_y",
-        "aspect_ratio", "area", "frames", "scores",
-        counted_flag("counted").alias("counted"), label_flag("ground_truth").alias("ground_truth"),
-    ).withColumn("file_key", _file_key())
-    write_partitions(typed.repartitionByRange("file_key", "row_seq"), paths.rows, ["file_key"])
-    return files
-
-
-def run_landing_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    paths: LandingPaths,
-    max_files_per_trigger: int | None = None,
-    after_batch: Callable[[DataFrame, int], None] | None = None,
-    listing: DataFrame | None = None,
-) -> None:
-    """Drain the landing folder: process every file landed so far, then stop.
-
-    ``trigger(availableNow=True)`` takes all available files in batches of
-    ``max_files_per_trigger`` and ends; run it again later to pick up newer
-    files from the same checkpoint.
-    """
-    def handle(batch: DataFrame, epoch: int) -> None:
-        ingest_batch(batch, landing_dir, paths, listing)
-        if after_batch is not None:
-            after_batch(batch, epoch)
-
-    q = (
-        landed_files(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+@dataclass
+class LandingStream:
+    """A stream of one landing place, with its tables under ``root``."""
 
+    spark: SparkSession
+    landing: Landing
+    root: str
+    files_per_batch: int = FILES_PER_BATCH
 
-def pending_rows(spark: SparkSession, paths: LandingPaths) -> DataFrame:
-    """The typed pending table (one row per line of every ingested file)."""
-    return spark.read.parquet(paths.rows).select(*TYPED_COLUMNS)
+    @property
+    def announced(self) -> str:
+        return os.path.join(self.root, "deliveries")
 
+    def store(self, name: str) -> FileStore:
+        return FileStore(self.spark, os.path.join(self.root, name))
 
-def pending_raw_rows(spark: SparkSession, paths: LandingPaths) -> DataFrame:
-    """Pending rows as scanned (text flags kept), the input of feature preparation."""
-    return spark.read.parquet(paths.raw_rows).drop("file_key", "landed_at")
+    def announce(self) -> None:
+        """Append the deliveries that are new since the last listing."""
+        found = self.landing.deliveries().withColumn(
+            "delivery", delivery_id("path", "size_bytes", "modified_at", "landed_at")
+        )
+        if fs.has_table(self.spark, self.announced):
+            known = self.spark.read.parquet(self.announced).select("delivery")
+            found = found.join(known, "delivery", "left_anti")
+        found = materialized(found)
+        if n := found.count():
+            parts = math.ceil(n / self.files_per_batch)
+            found.repartitionByRange(parts, "landed_at", "path").write.mode("append").parquet(self.announced)
+
+    def run(
+        self, derived: dict[str, Derive], after_batch: Callable[[int], None] | None = None
+    ) -> None:
+        """Take all deliveries up to now, then stop; run again later for newer ones.
+
+        ``derived`` names the stores and what each one keeps of a recording's rows
+        (None: only that it was delivered). ``after_batch`` is called with the
+        batch's number.
+        """
+        self.announce()
+        if not fs.has_table(self.spark, self.announced):
+            return
 
+        def handle(batch: DataFrame, epoch: int) -> None:
+            self.take(batch, derived)
+            if after_batch:
+                after_batch(epoch)
+
+        (
+            self.spark.readStream.schema(self.spark.read.parquet(self.announced).schema)
+            .option("maxFilesPerTrigger", 1).option("maxFileAge", MAX_AGE)
+            .parquet(self.announced)
+            .writeStream.foreachBatch(handle)
+            .option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+            .trigger(availableNow=True).start().awaitTermination()
+        )
 
-def pending_file_list(spark: SparkSession, paths: LandingPaths) -> DataFrame:
-    if not fs.has_table(spark, paths.files):
-        return spark.createDataFrame([], "file_id string, landed_at timestamp, size_bytes bigint")
-    return spark.read.parquet(paths.files).drop("file_key")
+    def take(self, batch: DataFrame, derived: dict[str, Derive]) -> None:
+        """Put the recordings of a batch into the stores, unless a store's copy is as late."""
+        files = batch.where(is_recording_name("file_id")).withColumn("held", F.lit(False))
+        # The store written last knows which deliveries all stores have.
+        current = self.store(list(derived)[-1]).listing()
+        if current is not None:
+            files = files.unionByName(current.drop("write").withColumn("held", F.lit(True)))
+        latest = Window.partitionBy("file_id").orderBy(
+            F.desc("landed_at"), F.desc(F.col("folder") == PENDING), F.desc("held"), F.desc("modified_at"), "delivery"
+        )
+        listing = materialized(files.withColumn("place", F.row_number().over(latest)).where("place = 1").drop("place"))
+        fresh = listing.where("not held").drop("held")
+        if fresh.isEmpty():
+            return
+        rows = materialized(self.landing.rows(fresh)) if any(derived.values()) else None
+        taken = fresh.select("file_id", "delivery", "landed_at")
+        for name, derive in derived.items():
+            self.store(name).replace(derive(rows).join(taken, "file_id") if derive else None, listing.drop("held"))
+
+    def files(self, name: str) -> DataFrame:
+        """The deliveries that a store holds, header-only files included."""
+        found = self.store(name).listing()
+        return found if found is not None else self.landing.deliveries().limit(0)
+
+    def skipped(self) -> DataFrame:
+        """Deliveries that were not taken because of their names: path, folder,
+        file_id, reason and n_rows."""
+        files = self.spark.read.parquet(self.announced).where(~is_recording_name("file_id"))
+        files = materialized(files.dropDuplicates(["path"]))
+        out = files.select("path", "folder", "file_id", skip_reason("file_id").alias("reason"))
+        if files.isEmpty():
+            return out.withColumn("n_rows", F.lit(0).cast("bigint"))
+        return out.join(self.landing.row_counts(files), "path", "left").fillna(0, ["n_rows"])
+
+
+def typed_rows(rows: DataFrame) -> DataFrame:
+    """Recording rows with the flags read as booleans."""
+    return rows.select(
+        *[c for c in TYPED_COLUMNS if c not in ("landed_at", "counted", "ground_truth")],
+        counted_flag("counted").alias("counted"), label_flag("ground_truth").alias("ground_truth"),
+    )
 
 
-def pending_count_stream(
-    spark: SparkSession, landing_dir: str, paths: LandingPaths, min_files: int = MIN_FILES,
-    max_files_per_trigger: int | None = None, folder_label: str = PENDING,
-    listing: DataFrame | None = None,
-) -> DataFrame:
-    """As files land, how many are pending and whether the batch is large enough.
+def ingest(stream: LandingStream) -> DataFrame | None:
+    """The typed rows of all recordings delivered up to now; None without any. What
+    was skipped is in ``stream.skipped()``."""
+    stream.run({"rows": typed_rows})
+    rows = stream.store("rows").rows()
+    return None if rows is None else rows.select(*TYPED_COLUMNS)
 
-    Each batch's files get n_pending = files taken before the batch plus their
-    rank by landed_at within it, ties included; the running total is the only
-    state carried between batches and is read back from the output table.
-    """
-    def handle(batch: DataFrame, epoch: int) -> None:
-        prev = 0
-        if fs.has_table(spark, paths.counts):
-            stored = spark.read.parquet(paths.counts)
-            prev_row = stored.where(F.col("epoch") < epoch).agg(F.max("n_pending")).first()
-            prev = int(prev_row[0] or 0)
-        # The batch holds at most maxFilesPerTrigger file rows, one per name.
-        upto = Window.orderBy("landed_at").rangeBetween(Window.unboundedPreceding, 0)
-        ranked = with_listing_times(batch.select("file_id", "landed_at"), listing).select(
-            F.concat_ws("/", F.lit(folder_label), "file_id").alias("path"), "file_id", "landed_at"
-        ).withColumn(
-            "n_pending",
-            F.lit(prev) + F.count(F.lit(1)).over(upto),
-        ).withColumn("ready", F.col("n_pending") >= F.lit(min_files)).withColumn("epoch", F.lit(epoch))
-        write_partitions(ranked, paths.counts, ["epoch"])
-
-    q = (
-        landed_files(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", paths.checkpoint + "_counts")
-        .trigger(availableNow=True)
-        .start()
+
+def pending_counts(files: DataFrame, min_files: int = MIN_FILES) -> DataFrame:
+    """path, landed_at, n_pending (files landed by then, ties included) and ready."""
+    files = files.select("path", "landed_at")
+    by_then = number_rows(files, ["landed_at", "path"], "place").groupBy("landed_at").agg(
+        (F.max("place") + 1).alias("n_pending")
     )
-    q.awaitTermination()
-    return spark.read.parquet(paths.counts)
+    return files.join(by_then, "landed_at").select(
+        "path", "landed_at", "n_pending", (F.col("n_pending") >= min_files).alias("ready")
+    )
+
 
+def count_pending(stream: LandingStream, min_files: int = MIN_FILES) -> DataFrame:
+    """How many recordings were pending as each one landed. Only names are read."""
+    stream.run({"names": None})
+    return pending_counts(stream.files("names"), min_files)
 
 
 @dataclass
@@ -236,56 +249,91 @@ class MonitorResult:
 
 
 def incremental_monitor(
-    spark: SparkSession,
-    landing_dir: str,
-    paths: LandingPaths,
-    production,
-    metrics_path: str,
-    min_files: int = MIN_FILES,
-    threshold: float = ERROR_THRESHOLD,
-    max_files_per_trigger: int | None = None,
-    listing: DataFrame | None = None,
+    stream: LandingStream, production, metrics_path: str, min_files: int = MIN_FILES, threshold: float = ERROR_THRESHOLD
 ) -> MonitorResult:
-    """Ingest newly landed files and monitor ``production`` (a registry row)
-    once enough files are pending.
-
-    After each batch in which the pending set is large enough, the production
-    model is evaluated on the whole pending table and a monitoring record is
-    written under a run id derived from the batch, so a replayed batch replaces
-    its own record. The returned figures are those of the final pending set and
-    so do not depend on how files were split into batches.
+    """Take new recordings and monitor ``production`` (a registry row) once enough are
+    pending.
+
+    Features are prepared once per delivery and kept. After each batch that leaves
+    enough files pending, the model is evaluated on all of them and a monitoring
+    record is written under a run id made from the batch, so a repeated batch
+    replaces its own record.
     """
-    scorer = scorer_for(spark, production)
-    version = int(production["version"])
+    spark, scorer = stream.spark, scorer_for(stream.spark, production)
+    last: dict = {}
 
-    def evaluate_pending() -> dict:
-        ev = evaluate(prepare_features(pending_raw_rows(spark, paths)), scorer)
-        return ev.figures()
+    def evaluated() -> dict:
+        return evaluate(stream.store("features").rows(), scorer).figures()
 
-    def after(batch: DataFrame, epoch: int) -> None:
-        n_files = pending_file_list(spark, paths).count()
+    def monitor(epoch: int) -> None:
+        n_files = stream.files("features").count()
+        last.clear()
         if n_files < min_files:
             return
         started = datetime.now(timezone.utc).replace(tzinfo=None)
-        fig = evaluate_pending()
-        rec = metric_record(
-            spark, run_id=run_id_for(paths.root, RUN_MONITORING, str(epoch)), run_name=RUN_MONITORING,
-            model_version=version, started_at=started,
-            logged_at=datetime.now(timezone.utc).replace(tzinfo=None), status="FINISHED",
-            mean_error=fig["mean_error"], max_error=fig["max_error"], mean_diff=fig["mean_diff"],
-            max_diff=fig["max_diff"], n_files=n_files,
-        )
-        write_metrics(rec, metrics_path)
-
-    run_landing_stream(spark, landing_dir, paths, max_files_per_trigger, after, listing)
-    n_files = pending_file_list(spark, paths).count()
-    n_rows = pending_rows(spark, paths).count() if fs.has_table(spark, paths.rows) else 0
+        last.update(evaluated())
+        write_metrics(metric_record(
+            spark, run_id=run_id_for(stream.root, RUN_MONITORING, str(epoch)), run_name=RUN_MONITORING,
+            model_version=int(production["version"]), started_at=started,
+            logged_at=datetime.now(timezone.utc).replace(tzinfo=None), status="FINISHED", n_files=n_files,
+            **{name: last[name] for name in ("mean_error", "max_error", "mean_diff", "max_diff")},
+        ), metrics_path)
+
+    stream.run({"rows": typed_rows, "features": prepare_features}, monitor)
+    n_files, rows = stream.files("features").count(), stream.store("rows").rows()
     ready = n_files >= min_files
-    mean_error = max_error = None
-    if ready:
-        fig = evaluate_pending()
-        mean_error, max_error = fig["mean_error"], fig["max_error"]
+    figures = (last or evaluated()) if ready else {}
+    mean_error = figures.get("mean_error")
     return MonitorResult(
-        n_files, ready, n_rows, mean_error, max_error,
-        retrain_decision(mean_error, threshold) if ready else False,
+        n_files, ready, 0 if rows is None else rows.count(), mean_error, figures.get("max_error"),
+        ready and retrain_decision(mean_error, threshold),
     )
+
+
+def object_counts(scorer) -> Callable[[DataFrame], DataFrame]:
+    """Rows, true labels and positive predictions per object of each recording."""
+
+    def count(rows: DataFrame) -> DataFrame:
+        return scorer(prepare_features(rows)).groupBy("file_id", "name", "object_id").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_if("ground_truth").alias("n_true"),
+            F.count_if("y_pred").alias("n_positive"),
+        )
+
+    return count
+
+
+def live_count_report(stream: LandingStream, production) -> DataFrame:
+    """The model's counts per recording name, kept current as recordings arrive.
+
+    Each recording is scored once, when it comes, and kept as one small row per
+    object; the report adds these up. It is written after every batch.
+    """
+    path = os.path.join(stream.root, "reports")
+
+    def report() -> DataFrame:
+        names = stream.files("objects").groupBy(F.substring_index("file_id", ".", 1).alias("name")).agg(
+            F.count(F.lit(1)).alias("n_files"), F.max("landed_at").alias("last_landed_at")
+        )
+        objects = stream.store("objects").rows()
+        if objects is None:
+            objects = stream.spark.createDataFrame(
+                [], "name string, object_id bigint, n_rows bigint, n_true bigint, n_positive bigint"
+            )
+        counts = (
+            objects.groupBy("name", "object_id").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_true", "n_positive")])
+            .groupBy("name").agg(
+                F.count(F.lit(1)).alias("n_objects"), F.sum(F.col("n_true") / F.col("n_rows")).alias("y"),
+                F.count_if(2 * F.col("n_positive") > F.col("n_rows")).cast("double").alias("y_pred"),
+            )
+        )
+        current = names.join(counts, "name", "left").fillna(0, ["n_objects", "y", "y_pred"])
+        errors = count_errors(current)
+        return errors.withColumn("error", F.when(F.col("n_objects") > 0, F.col("error"))).select(
+            "name", "n_files", "last_landed_at", "n_objects", "y", "y_pred", "diff", "error"
+        )
+
+    def write(epoch: int) -> None:
+        write_run_rows(report().withColumn("run_id", F.lit(str(epoch))), path)
+
+    stream.run({"objects": object_counts(scorer_for(stream.spark, production))}, write)
+    return report()

@@ -66,14 +66,6 @@ def test_repeated_frame_gives_no_velocity_and_row_drops(spark):
     assert got == {2, 4, 6}
 
 
-def test_landed_copies_of_a_line_collapse(spark):
-    base = [_line("pending", "c.csv", s, 1 + s % 2, 10.0 * s, s) for s in range(1, 9)]
-    doubled = base + [base[3], base[5]]
-    a = prepare_features(_rows(spark, base)).orderBy("row_seq").collect()
-    b = prepare_features(_rows(spark, doubled)).orderBy("row_seq").collect()
-    assert a == b
-
-
 def test_files_are_independent(spark):
     one = [_line("pending", "one.csv", s, 1 + s % 3, 5.0 * s + (s % 2), s * 2) for s in range(1, 13)]
     two = [_line("pending", "two.csv", s, 1 + s % 2, -3.0 * s, s * 3, area=40.0) for s in range(1, 9)]

@@ -7,6 +7,9 @@ exchange of the rows.
 
 from __future__ import annotations
 
+import pytest
+
+from stemtally.plans import jobs
 from stemtally.plans.features import counted_unscaled_features
 from stemtally.sources.scan import scan_recordings
 from stemtally.sources.tables import read_detections
@@ -36,3 +39,9 @@ def test_track_join_keeps_rows_in_place(spark, workspace):
     join_at = next(i for i, ln in enumerate(lines) if "SortMergeJoin" in ln)
     row_side = lines[join_at + 1 : join_at + 4]
     assert not any("Exchange" in ln or "ShuffleQueryStage" in ln for ln in row_side), "\n".join(lines[:12])
+
+
+@pytest.mark.parametrize("job", [jobs.csv_folder_scan, jobs.positional_schema, jobs.counted_filter, jobs.label_normalize, jobs.union_all])
+def test_scans_move_no_rows(spark, job):
+    plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

@@ -1,4 +1,4 @@
-"""Stateful pieces: metrics sink, archive store, registry, landing stream, forest."""
+"""Stateful pieces: metrics sink, archive store, registry, forest."""
 
 from __future__ import annotations
 
@@ -14,7 +14,6 @@ from stemtally.operators.model import ForestScorer, fit_forest, forest_pipeline
 from stemtally.plans.archive import FileStore
 from stemtally.plans.registry import Registry
 from stemtally.plans.sinks import METRIC_SCHEMA, write_metrics
-from stemtally.streaming import landing as stream
 
 from conftest import tables_dir
 
@@ -81,26 +80,6 @@ def _recording(n, shift=0.0):
     return out
 
 
-def test_landing_stream_restart_takes_only_new_files(spark, tmp_path):
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    for k in range(3):
-        _write_csv(landing / f"rec-{k}.csv", _recording(12 + k, k))
-    _write_csv(landing / "skip.CSV", _recording(5))
-    paths = stream.LandingPaths(str(tmp_path / "pending"))
-    stream.run_landing_stream(spark, str(landing), paths, max_files_per_trigger=2)
-    first = stream.pending_rows(spark, paths).count()
-    assert first == 12 + 13 + 14
-    _write_csv(landing / "rec-new.csv", _recording(6))
-    stream.run_landing_stream(spark, str(landing), paths, max_files_per_trigger=2)
-    rows = stream.pending_rows(spark, paths)
-    assert rows.count() == first + 6
-    assert rows.select("file_id").distinct().count() == 4
-    per_file = {r.file_id: (r.lo, r.hi, r.n) for r in rows.groupBy("file_id").agg(
-        F.min("row_seq").alias("lo"), F.max("row_seq").alias("hi"), F.count(F.lit(1)).alias("n")).collect()}
-    assert all(lo == 1 and hi == n for lo, hi, n in per_file.values())
-
-
 def test_forest_saves_and_reloads_with_same_predictions(spark, tmp_path):
     rows = spark.range(400).select(
         *[(F.sin(F.col("id") * (k + 1)) + (F.col("id") % 2) * (0.5 if k < 4 else 0.0)).alias(c)

@@ -42,6 +42,20 @@ def test_archive_keeps_oddly_named_history(spark, workspace, tmp_path):
     assert sorted(map(tuple, found)) == [("a.csv", "pending", 4), ("old.txt", "history", 3)]
 
 
+def test_archive_follows_changed_tables(spark, workspace, tmp_path):
+    files = [("history", "a.csv", 2), ("history", "b.csv", 3), ("pending", "c.csv", 4)]
+    tables = write_tables(spark, tmp_path, files)
+    assert jobs.archive_upsert(spark, tables).count() == 9
+    stored = os.path.join(jobs.job_folder(spark, tables, "archive_upsert"), "history", "rows")
+    first = sorted(os.listdir(stored))
+    assert jobs.archive_upsert(spark, tables).count() == 9
+    assert sorted(os.listdir(stored)) == first
+    spark.catalog.clearCache()
+    write_tables(spark, tmp_path, [files[0], ("pending", "b.csv", 1), ("pending", "d.csv", 5)])
+    found = jobs.archive_upsert(spark, tables).groupBy("file_id", "source").count().collect()
+    assert sorted(map(tuple, found)) == [("a.csv", "history", 2), ("b.csv", "pending", 1), ("d.csv", "pending", 5)]
+
+
 def test_removed_files_leave_the_typed_table(spark, workspace, tmp_path):
     tables = write_tables(spark, tmp_path, [("history", "a.csv", 2), ("pending", "b.csv", 3)])
     assert jobs.typed_detections(spark, tables).count() == 5
