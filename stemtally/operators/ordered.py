@@ -1,14 +1,11 @@
-"""Order statistics and neighbour lookups that stay parallel inside one huge group.
+"""Neighbour lookups that stay parallel inside one huge group.
 
-A window partitioned by a group key runs each group in one task, and an exact
-quantile aggregate merges a group's distinct values in one task, so a
-recording that holds a third of all rows would be one task either way. Here a
-group's rows are first range-partitioned on (group, order). The range
+A window partitioned by a group key runs each group in one task, also a
+recording that holds a third of all rows. Here a group's rows are first range-partitioned on (group, order). The range
 partitioner samples the data, so a large group spans many partitions
 ("slices"), and a slice is bounded by the partition size. Work then runs per
 (slice, group), and a small table with one row per (slice, group) carries what
-crosses slice boundaries: the number of values before a slice, or the last
-row of the previous slice. That table has at most one row per partition for a
+crosses slice boundaries: the last row of the previous slice. That table has at most one row per partition for a
 group, whatever the group's size.
 
 The sliced table is materialized once, so the slice numbers stay fixed for
@@ -22,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stemtally.operators.materialize import materialized, materialized_partitioned
+from stemtally.operators.materialize import materialized
 
 SLICE = "_slice"
 
@@ -65,78 +62,3 @@ def ordered_lag(
     joined = s.join(carry, cond, "left")
     prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev_in_slice"))
     return joined.select(*df.columns, prev.alias("_prev"))
-
-
-def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]
-) -> DataFrame:
-    """Per group: ``n_values`` (non-null values) and ``quantiles``, an array with,
-    for each probability p, the linear interpolation at position p * (n - 1) of
-    the ascending values, as Spark's ``percentile`` computes it. Groups without
-    a non-null value are absent.
-
-    Equal values are counted before anything is ordered, so a value that most of
-    a group's rows repeat is one row by then. The distinct values are ranked in
-    slices with running counts; the wanted ranks are located through the
-    per-slice totals, and only the rows holding them are read.
-    """
-    keys = list(keys)
-    counted = (
-        values.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .repartitionByRange(*keys, value)
-    )
-    w = Window.partitionBy(SLICE, *keys).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    # Hashed on (slice, group) by the window; kept through the checkpoint, so
-    # the per-slice totals and the rank lookup below move only their small side.
-    r = materialized_partitioned(_with_slice(counted).withColumn("_upto", F.sum("_c").over(w)))
-
-    slices = r.groupBy(SLICE, *keys).agg(F.max("_upto").alias("_in"))
-    ws = Window.partitionBy(*keys).orderBy(SLICE)
-    slices = slices.withColumn("_before", F.sum("_in").over(ws) - F.col("_in"))
-    totals = slices.groupBy(*keys).agg(F.sum("_in").alias("n_values"))
-
-    wanted = F.array(*[
-        F.struct(F.lit(i).alias("_i"), (F.lit(float(p)) * (F.col("n_values") - 1)).alias("_pos"))
-        for i, p in enumerate(probabilities)
-    ])
-    targets = totals.select(*keys, "n_values", F.explode(wanted).alias("_t")).select(
-        *keys, "n_values", "_t._i", "_t._pos",
-        F.floor("_t._pos").cast("long").alias("_lo"), F.ceil("_t._pos").cast("long").alias("_hi"),
-    )
-    ranks = targets.select(
-        *keys, "_i", F.explode(F.array(
-            F.struct(F.lit(0).alias("_side"), F.col("_lo").alias("_rank")),
-            F.struct(F.lit(1).alias("_side"), F.col("_hi").alias("_rank")),
-        )).alias("_k")
-    ).select(*keys, "_i", "_k._side", "_k._rank")
-
-    located = ranks.join(slices, keys, "inner").where(
-        (F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_in"))
-    ).select(*keys, "_i", "_side", SLICE, (F.col("_rank") - F.col("_before")).alias("_local"))
-    picked = located.join(r, [SLICE, *keys], "inner").where(
-        (F.col("_local") >= F.col("_upto") - F.col("_c")) & (F.col("_local") < F.col("_upto"))
-    ).select(*keys, "_i", "_side", F.col(value).cast("double").alias("_v"))
-
-    ends = picked.groupBy(*keys, "_i").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo_v"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi_v"),
-    )
-    q = (
-        targets.join(ends, [*keys, "_i"], "inner")
-        .withColumn(
-            "_q",
-            F.when(F.col("_lo") == F.col("_hi"), F.col("_lo_v")).otherwise(
-                (F.col("_hi") - F.col("_pos")) * F.col("_lo_v")
-                + (F.col("_pos") - F.col("_lo")) * F.col("_hi_v")
-            ),
-        )
-    )
-    return q.groupBy(*keys, "n_values").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("_i", "_q"))), lambda e: e["_q"]
-        ).alias("quantiles")
-    )

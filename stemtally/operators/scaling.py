@@ -4,21 +4,25 @@ Spark ML's scalers fit one global model, and its robust scaler uses
 approximate quantiles, so neither fits a per-recording scaler. Here each fit
 is one small row per group, joined back to the rows; adaptive execution
 broadcasts it when it is small. Min-max is a grouped aggregate,
-pre-aggregated map-side; the exact quartiles rank values in range slices so
-a large group never sits in one task.
+pre-aggregated map-side; exact quartiles are selected from the few values that
+a sketch leaves in question, so a large group never sits in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemtally.functions.expressions import scale_divisor
-from stemtally.operators.ordered import exact_quantiles
+from stemtally.operators.materialize import materialized
 
 QUARTILES = (0.25, 0.5, 0.75)
+# The sketches' ranks are off by at most one in ACCURACY of a group's values.
+ACCURACY = 2000
+MARGIN = 2 / ACCURACY
+WIDER = (0.01, 0.06)
 
 
 def minmax_scale(
@@ -37,38 +41,100 @@ def _quantile_column(c: str) -> str:
     return f"_q_{c}"
 
 
-def _long_values(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """One row per input row and column: the keys, the column's index ``_f`` and
-    its value ``_v`` as a double."""
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("_f"), F.col(c).cast("double").alias("_v"))
-        for i, c in enumerate(columns)
-    ])
-    return rows.select(*keys, F.explode(entries).alias("_e")).select(*keys, "_e._f", "_e._v")
-
-
-def exact_quartiles(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def exact_quartiles(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], margin: float = MARGIN
+) -> DataFrame:
     """Per group, exact linear-interpolated quartiles of each column over its
-    non-null values (position q * (n - 1) in ascending order), plus the count;
-    a column without values has a count of 0 and no quartiles.
-
-    The columns are stacked into one (group, column, value) table and ranked
-    with ``exact_quantiles``, which spreads a large group over many tasks; an
-    exact aggregate such as ``percentile`` would hold all distinct values of a
-    group in the task that merges it.
+    non-null values (position q * (n - 1) in ascending order, as ``percentile``
+    has it), plus the count; a column without values has a count of 0 and no
+    quartiles.
+
+    A sketch of each column gives two values between which a quartile must lie,
+    about ``margin`` of the values apart on each side. A second pass counts the
+    values below and moves only those between, equal ones counted together: a few
+    for a small group, and a few in a thousand for a large one. Should a quartile
+    lie outside, its group is done again with a wider margin.
     """
     keys = list(keys)
-    stats = exact_quantiles(_long_values(rows, columns, keys), [*keys, "_f"], "_v", QUARTILES)
-    wide = stats.groupBy(*keys).agg(*[
-        agg
-        for i, c in enumerate(columns)
-        for agg in (
-            F.max(F.when(F.col("_f") == i, F.col("quantiles"))).alias(_quantile_column(c)),
-            F.max(F.when(F.col("_f") == i, F.col("n_values"))).alias(f"_n_{c}"),
-        )
+    one = [*keys, "_column"]
+    values = [F.col(c).cast("double") for c in columns]
+    # With few values the margin must be wide enough to hold the next one.
+    margins = [m for m in (margin, *WIDER) if margin <= m < QUARTILES[0]]
+    probes = [q + side * m for side in (-1, 1) for m in margins for q in QUARTILES]
+    places = range(len(QUARTILES))
+
+    def bounds(i: int, side: int) -> Column:
+        bound = F.array(*[F.lit(float("nan" if side else "-inf"))] * len(QUARTILES))  # NaN sorts last
+        for m in range(len(margins) - 1, -1, -1):
+            first = (side * len(margins) + m) * len(QUARTILES) + 1
+            probed = F.slice(f"_probed{i}", first, len(QUARTILES))
+            bound = F.when(F.col(f"_n{i}") * margins[m] >= 2, probed).otherwise(bound)
+        return bound
+
+    bounded = materialized(
+        rows.groupBy(*keys).agg(
+            *[F.percentile_approx(v, probes or [0.5], ACCURACY).alias(f"_probed{i}") for i, v in enumerate(values)],
+            *[F.count(v).alias(f"_n{i}") for i, v in enumerate(values)],
+        ).select(*keys, F.array(*[
+            F.struct(F.lit(i).alias("_column"), F.col(f"_n{i}").alias("_n"), bounds(i, 0).alias("_low"), bounds(i, 1).alias("_high"))
+            for i in range(len(columns))
+        ]).alias("_bounds"))
+    )
+    # The rows meet one small row per group, and only then become one per column.
+    met = _with_group(rows.select(*keys, F.array(*values).alias("_value")), bounded, keys).select(
+        *keys, F.inline(F.arrays_zip("_value", "_bounds"))
+    ).select(*keys, "_bounds.*", "_value")
+    value = F.col("_value")
+    # All values below the bounds count as one.
+    cells = F.array(*[
+        F.when(value < F.col("_low")[k], F.lit(float("-inf"))).when(value <= F.col("_high")[k], value) for k in places
     ])
-    groups = rows.select(*keys).distinct()
-    return groups.join(wide, keys, "left").fillna(0, subset=[f"_n_{c}" for c in columns])
+    up_to = F.sum("_count").over(Window.partitionBy(*one, "_place").orderBy("_value"))
+    wanted = F.get(F.array(*[F.lit(q) for q in QUARTILES]), F.col("_place")) * (F.col("_n") - 1)
+    ranked = (
+        met.select(*one, "_n", F.posexplode(cells).alias("_place", "_value")).where("_value is not null")
+        .groupBy(*one, "_n", "_place", "_value").agg(F.count(F.lit(1)).alias("_count"))
+        .withColumn("_end", up_to).withColumn("_wanted", wanted)
+    )
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_count")), F.col("_value")))
+
+    part = F.col("_wanted") - F.floor("_wanted")
+    quartile = F.when(F.col("_part") == 0, F.col("_from")).otherwise(
+        (1 - F.col("_part")) * F.col("_from") + F.col("_part") * F.col("_to")
+    )
+    if margins:  # One among the values below its bound was missed.
+        quartile = F.when(F.col("_from") > float("-inf"), quartile)
+    quartiles = (
+        ranked.groupBy(*one, "_place")
+        .agg(value_at(F.floor("_wanted")).alias("_from"), value_at(F.ceil("_wanted")).alias("_to"), F.first(part).alias("_part"))
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(
+            F.struct(F.col("_column") * len(QUARTILES) + F.col("_place"), quartile)
+        )).alias("_quartiles"))
+    )
+    found = materialized(_with_group(bounded, quartiles, keys, "left").select(
+        *keys,
+        *[
+            F.when(F.col("_bounds")[i]["_n"] > 0, F.array(*[F.col("_quartiles")[len(QUARTILES) * i + k] for k in places]))
+            .alias(_quantile_column(c)) for i, c in enumerate(columns)
+        ],
+        *[F.col("_bounds")[i]["_n"].alias(f"_n_{c}") for i, c in enumerate(columns)],
+    ))
+    outside = F.lit(False)
+    for c in columns:
+        outside |= F.coalesce(F.exists(_quantile_column(c), lambda q: q.isNull()), F.lit(False))
+    missed = found.where(outside).select(*keys)
+    if missed.isEmpty():
+        return found
+    again = exact_quartiles(_with_group(rows, missed, keys), columns, keys, 8 * margin)
+    return found.where(~outside).unionByName(again)
+
+
+def _with_group(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join on the group's keys; without any, all rows are one group."""
+    return left.join(right, keys, how) if keys else left.crossJoin(right)
 
 
 def robust_scale(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -64,7 +64,7 @@ def counted_unscaled_features(rows: DataFrame) -> DataFrame:
     without moving the rows.
     """
     v = materialized_partitioned(with_raw_velocity(rows))
-    tracks = counted_track_features(v)
+    tracks = materialized(counted_track_features(v))
     counted = v.where(counted_flag("counted")).join(tracks, list(TRACK_KEY), "inner")
     velocity = F.when(F.col("flipped"), -F.col("velocity")).otherwise(F.col("velocity"))
     return counted.select(

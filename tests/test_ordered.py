@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stemtally.operators.ordered import exact_quantiles, ordered_lag
+from stemtally.operators import scaling
+from stemtally.operators.ordered import ordered_lag
+from stemtally.operators.scaling import exact_quartiles
 
 
 @pytest.fixture()
@@ -45,25 +47,60 @@ def _rows():
     return rows
 
 
-def test_exact_quantiles_match_percentile(many_slices, workspace):
+@pytest.mark.parametrize("margin", [0.001, 0.00001])
+def test_exact_quartiles_match_percentile(many_slices, workspace, margin):
     spark = many_slices
-    df = spark.createDataFrame(_rows(), "g string, k int, seq int, v double")
-    probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.1]
-    got = {
-        (r["g"], r["k"]): (r["n_values"], r["quantiles"])
-        for r in exact_quantiles(df, ["g", "k"], "v", probs).collect()
-    }
-    exp = {
-        (r["g"], r["k"]): (r["n"], r["q"])
-        for r in df.groupBy("g", "k")
-        .agg(F.count("v").alias("n"), F.percentile("v", probs).alias("q"))
-        .where(F.col("n") > 0)
-        .collect()
-    }
-    assert set(got) == set(exp)
-    for key, (n, q) in exp.items():
-        assert got[key][0] == n
-        assert got[key][1] == pytest.approx(q, rel=1e-12, abs=1e-12)
+    rows = spark.createDataFrame(_rows(), "g string, k int, seq int, v double")
+    # Large groups: one value in a third of the rows, distinct values, very few kinds.
+    x = F.col("id").cast("double")
+    large = spark.range(60_000).select(
+        F.concat(F.lit("large"), F.col("id") % 2).alias("g"), F.lit(6).alias("k"), F.col("id").cast("int").alias("seq"),
+        F.when(F.col("id") % 3 == 0, 7.5).otherwise(F.sin(x) * 1000).alias("v"),
+    )
+    rows = rows.union(large).withColumn("w", F.pmod(F.xxhash64("seq"), F.lit(5)).cast("double")).withColumn("u", -F.col("seq") / 7)
+    columns, quarters = ["v", "w", "u"], [0.25, 0.5, 0.75]
+    got = {(r.g, r.k): r for r in exact_quartiles(rows.repartition(9), columns, ["g", "k"], margin).collect()}
+    wanted = rows.groupBy("g", "k").agg(
+        *[F.count(c).alias(f"n_{c}") for c in columns], *[F.percentile(c, quarters).alias(c) for c in columns]
+    ).collect()
+    assert len(got) == len(wanted)
+    for row in wanted:
+        for c in columns:
+            found = got[row.g, row.k]
+            assert found[f"_n_{c}"] == row[f"n_{c}"]
+            assert found[f"_q_{c}"] == (row[c] and pytest.approx(row[c], rel=1e-12, abs=1e-12))
+
+
+def test_quartiles_move_less_than_the_rows_hold(spark, workspace):
+    rows = spark.range(200_000).select((F.col("id") % 20).alias("g"), F.rand(3).alias("v"), F.rand(4).alias("w"))
+    moved: list[int] = []
+    kept = scaling.materialized
+
+    def counted(df):
+        out = kept(df)
+        plan = df._jdf.queryExecution().executedPlan()
+        stack = [plan]
+        while stack:
+            node = stack.pop()
+            name = node.nodeName()
+            if name == "AdaptiveSparkPlan":
+                stack.append(node.executedPlan())
+                continue
+            if name.endswith("QueryStage"):
+                stack.append(node.plan())
+                continue
+            if name == "Exchange":
+                moved.append(node.metrics().apply("shuffleRecordsWritten").value())
+            children = node.children()
+            stack += [children.apply(i) for i in range(children.size())]
+        return out
+
+    scaling.materialized = counted
+    try:
+        exact_quartiles(rows, ["v", "w"], ["g"]).collect()
+    finally:
+        scaling.materialized = kept
+    assert moved and sum(moved) < 200_000 / 5
 
 
 def test_hot_group_spans_slices(many_slices, workspace):
