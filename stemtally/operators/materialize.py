@@ -6,13 +6,41 @@ included, once per branch. ``materialized`` writes it once to the session's
 reliable checkpoint folder (``spark.checkpoint.dir``) and reads it back with
 its partitioning and ordering kept, which also cuts the lineage, so a lost
 executor never forces a recomputation from the source.
+
+Such files stay until the session cleans them up. A job whose result has been written
+or collected can give them back at once:
+
+    with released(spark):
+        jobs.evaluate_model(spark, tables_dir).write.parquet(path)
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stemtally.session import checkpoint_dir
+from stemtally.sources import fs
+
+# Checkpoint files written inside the innermost ``released`` of this thread.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def released(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end, the checkpoints that ``materialized`` writes inside. What
+    was computed inside must be written or collected by then."""
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for path in written:
+            fs.delete(spark, path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> bool:
@@ -32,7 +60,13 @@ def materialized(df: DataFrame) -> DataFrame:
     """``df`` written once to the reliable checkpoint folder and read back."""
     if not ensure_checkpoint_dir(df.sparkSession):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder to run this job")
-    return df.checkpoint(eager=True)
+    out = df.checkpoint(eager=True)
+    written = _written.get()
+    if written is not None:
+        file = out._jdf.queryExecution().logical().rdd().getCheckpointFile()
+        if file.isDefined():
+            written.append(file.get())
+    return out
 
 
 def materialized_partitioned(df: DataFrame) -> DataFrame:

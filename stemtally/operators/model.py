@@ -5,8 +5,12 @@ column and keeps every input row. Two kinds exist:
 
 * ``RuleScorer``: a registered stand-in that predicts positive when one scaled
   feature exceeds a cut-off (strictly);
-* ``ForestScorer``: a fitted ``PipelineModel`` (vector assembler + forest),
-  saved and loaded with Spark ML persistence.
+* ``ForestScorer``: a fitted ``PipelineModel`` (vector assembler + forests whose
+  trees vote together), saved and loaded with Spark ML persistence.
+
+While a forest is fitted, every row carries two numbers per tree: its count in the
+tree's sample and its node. If these outgrow the cluster's memory, the trees are fitted
+in groups, each a forest of its own.
 """
 
 from __future__ import annotations
@@ -15,8 +19,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +36,10 @@ from stemtally.config import (
 from stemtally.operators.sampling import class_weights
 
 VECTOR = "_features"
+# Rows times trees that are fitted at once, for each core (8 bytes each).
+CELLS_PER_CORE = 16_000_000
+# Both classes exist even if the rows at hand have only one.
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "name": "label", "vals": ["0", "1"]}}
 
 
 @dataclass(frozen=True)
@@ -47,10 +56,17 @@ class RuleScorer:
 class ForestScorer:
     model: PipelineModel
 
+    @property
+    def forests(self) -> list[RandomForestClassificationModel]:
+        return [stage for stage in self.model.stages if isinstance(stage, RandomForestClassificationModel)]
+
     def __call__(self, rows: DataFrame) -> DataFrame:
         out = self.model.transform(rows)
         extra = [c for c in out.columns if c not in rows.columns]
-        return out.withColumn("y_pred", F.col("prediction") == F.lit(1.0)).drop(*extra)
+        # A forest's raw prediction sums its trees' class shares.
+        votes = [vector_to_array(forest.getRawPredictionCol()) for forest in self.forests]
+        negative, positive = (sum((v[k] for v in votes), F.lit(0.0)) for k in (0, 1))
+        return out.withColumn("y_pred", positive > negative).drop(*extra)
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(path)
@@ -68,31 +84,45 @@ def forest_pipeline(
     max_bins: int = FOREST_MAX_BINS,
     seed: int = SEED,
     weighted: bool = True,
+    at_once: int | None = None,
 ) -> Pipeline:
-    """Assembler + forest: bootstrap samples, 3 of 12 features per split, leaf
-    size 1, Gini impurity, fixed seed; rows weighted by class when ``weighted``."""
-    forest = RandomForestClassifier(
-        featuresCol=VECTOR,
-        labelCol="label",
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy=features_per_split,
-        minInstancesPerNode=1,
-        bootstrap=True,
-        subsamplingRate=1.0,
-        impurity="gini",
-        maxBins=max_bins,
-        seed=seed,
-        # Speed only: more tree nodes split per pass over the data, and each
-        # row's node kept between levels instead of re-walked from the root.
-        maxMemoryInMB=1024,
-        cacheNodeIds=True,
-        checkpointInterval=10,
-    )
-    if weighted:
-        forest.setWeightCol("weight")
-    assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR, handleInvalid="error")
-    return Pipeline(stages=[assembler, forest])
+    """Assembler + forests: bootstrap samples, 3 of 12 features per split, leaf
+    size 1, Gini impurity, fixed seed; rows weighted by class when ``weighted``.
+    ``at_once`` trees are fitted together, by default all."""
+    stages = [VectorAssembler(inputCols=list(features), outputCol=VECTOR, handleInvalid="error")]
+    at_once = at_once or n_trees
+    for first in range(0, n_trees, at_once):
+        forest = RandomForestClassifier(
+            featuresCol=VECTOR,
+            labelCol="label",
+            predictionCol=f"_prediction_{first}",
+            probabilityCol=f"_probability_{first}",
+            rawPredictionCol=f"_votes_{first}",
+            numTrees=min(at_once, n_trees - first),
+            maxDepth=max_depth,
+            featureSubsetStrategy=features_per_split,
+            minInstancesPerNode=1,
+            bootstrap=True,
+            subsamplingRate=1.0,
+            impurity="gini",
+            maxBins=max_bins,
+            seed=seed + first,
+            # Speed only: more tree nodes split per pass over the data, and each
+            # row's node kept between levels instead of re-walked from the root.
+            maxMemoryInMB=1024,
+            cacheNodeIds=True,
+            checkpointInterval=10,
+        )
+        if weighted:
+            forest.setWeightCol("weight")
+        stages.append(forest)
+    return Pipeline(stages=stages)
+
+
+def trees_at_once(rows: DataFrame) -> int:
+    """How many trees can be fitted together on these rows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, CELLS_PER_CORE * cores // max(1, rows.count()))
 
 
 def fit_forest(rows: DataFrame, pipeline: Pipeline | None = None, label: str = "ground_truth") -> ForestScorer:
@@ -101,16 +131,14 @@ def fit_forest(rows: DataFrame, pipeline: Pipeline | None = None, label: str = "
     pipeline = pipeline or forest_pipeline()
     weights = class_weights(rows, label).select(label, "weight")
     train = rows.join(F.broadcast(weights), label, "left").withColumn(
-        "label", F.col(label).cast("double")
+        "label", F.col(label).cast("double").alias("label", metadata=TWO_CLASSES)
     )
     return ForestScorer(pipeline.fit(train))
 
 
 def forest_settings(scorer: ForestScorer) -> dict:
-    forest = scorer.model.stages[-1]
-    assembler = scorer.model.stages[0]
     return {
-        "n_trees": int(forest.getNumTrees),
-        "max_depth": int(forest.getOrDefault("maxDepth")),
-        "features": list(assembler.getInputCols()),
+        "n_trees": sum(int(forest.getNumTrees) for forest in scorer.forests),
+        "max_depth": int(scorer.forests[0].getOrDefault("maxDepth")),
+        "features": list(scorer.model.stages[0].getInputCols()),
     }

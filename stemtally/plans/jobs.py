@@ -689,7 +689,7 @@ def archive_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("path", F.concat_ws("/", "folder", "file_id"))
         .drop("_moved")
     )
-    listing.checkpoint(eager=True).write.mode("overwrite").parquet(os.path.join(root, "recordings"))
+    materialized(listing).write.mode("overwrite").parquet(os.path.join(root, "recordings"))
     left = positional(read_detections(spark, tables_dir).where(F.col("folder") == PENDING))
     left = left.where(~is_recording_name("file_id"))
     left.write.mode("overwrite").parquet(os.path.join(root, "pending"))

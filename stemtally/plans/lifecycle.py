@@ -19,15 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemtally.config import (
-    ALIAS_PRODUCTION, ERROR_THRESHOLD, FEATURES, HISTORY, MIN_FILES, PENDING,
+    ALIAS_PRODUCTION, ERROR_THRESHOLD, FEATURES, FOREST_DEPTH, FOREST_TREES, HISTORY, MIN_FILES, PENDING,
     RUN_MONITORING, RUN_RETRAINING, SEED,
 )
 from stemtally.functions.expressions import is_recording_name, retrain_due, strictly_lower
-from stemtally.operators.model import fit_forest, forest_pipeline, forest_settings
+from stemtally.operators.model import fit_forest, forest_pipeline, forest_settings, trees_at_once
 from stemtally.operators.sampling import BALANCED_COLUMNS, balance_classes
 from stemtally.operators.sets import merge_training_set
 from stemtally.operators.voting import count_report, error_summary
-from stemtally.operators.materialize import materialized
 from stemtally.plans.evaluation import Evaluation, evaluate
 from stemtally.plans.features import prepare_features
 from stemtally.plans.registry import Registry, scorer_for
@@ -192,19 +191,31 @@ def input_example(balanced: DataFrame) -> DataFrame:
     return balanced.where(F.col("draw_id") == 0).select(*FEATURES)
 
 
+def training_folder(model_path: str) -> str:
+    """Where what a model was trained on is kept: tables balanced, report, summary and example."""
+    return f"{model_path.rstrip('/')}.training"
+
+
 def train_model(
-    features: DataFrame, model_path: str, n_trees: int | None = None, seed: int = SEED
+    features: DataFrame, model_path: str, n_trees: int | None = None, seed: int = SEED, max_depth: int = FOREST_DEPTH
 ) -> Training:
     """Balance the training rows, fit the forest, save it, and report its
-    in-sample counting error (there is no holdout)."""
-    balanced = materialized(balance_classes(features, seed=seed))
-    pipeline = forest_pipeline(n_trees=n_trees) if n_trees else forest_pipeline()
+    in-sample counting error (there is no holdout). The balanced rows, the report
+    with its summary, and the example row are stored beside the model."""
+    spark, folder = features.sparkSession, training_folder(model_path)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(os.path.join(folder, name))
+        return spark.read.schema(df.schema).parquet(os.path.join(folder, name))
+
+    balanced = stored(balance_classes(features, seed=seed), "balanced")
+    pipeline = forest_pipeline(n_trees=n_trees or FOREST_TREES, max_depth=max_depth, at_once=trees_at_once(balanced))
     scorer = fit_forest(balanced, pipeline)
     scorer.save(model_path)
-    report = count_report(scorer(balanced))
+    report = stored(count_report(scorer(balanced)), "report")
     return Training(
-        balanced=balanced, scorer=scorer, evaluation=Evaluation(report, error_summary(report)),
-        example=input_example(balanced), model_path=model_path, settings=forest_settings(scorer),
+        balanced=balanced, scorer=scorer, evaluation=Evaluation(report, stored(error_summary(report), "summary")),
+        example=stored(input_example(balanced), "example"), model_path=model_path, settings=forest_settings(scorer),
     )
 
 

@@ -64,11 +64,11 @@ def scorer_for(spark: SparkSession, row: Row, model_root: str | None = None):
 
 @dataclass
 class Registry:
-    """Versions and aliases kept under ``root``, seeded from ``seed``."""
+    """Versions and aliases kept under ``root``, seeded from ``seed`` or empty at first."""
 
     spark: SparkSession
     root: str
-    seed: DataFrame
+    seed: DataFrame | None = None
 
     def _snapshots(self) -> list[int]:
         out = []
@@ -79,6 +79,8 @@ class Registry:
 
     def versions(self) -> DataFrame:
         snaps = self._snapshots()
+        if not snaps and self.seed is None:
+            return self.spark.createDataFrame([], REGISTRY_SCHEMA)
         if not snaps:
             return self.seed.select(*[c.split()[0] for c in REGISTRY_SCHEMA.split(", ")])
         return self.spark.read.parquet(os.path.join(self.root, f"{SNAPSHOT}{snaps[-1]}"))

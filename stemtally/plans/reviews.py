@@ -6,6 +6,7 @@ Like ``stemtally.plans.jobs``, each takes ``(spark, tables_dir)``.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from stemtally.operators.voting import count_report, error_summary, object_votes
 from stemtally.plans import jobs
 from stemtally.plans.features import counted_unscaled_features
 from stemtally.plans.registry import by_alias, scorer_for
+from stemtally.sources.csv_folder import write_recording_files
 from stemtally.sources.scan import scan_recordings
 from stemtally.sources.tables import read_detections, read_recordings
 
@@ -26,20 +28,16 @@ def clean_recordings(spark: SparkSession, tables_dir: str, folder: str = PENDING
     """The rows of one folder whose object the production model takes for real.
 
     Objects without a vote (one-row tracks, tracks never counted) go too. Labels
-    are not needed. The rows are also written as CSV with the nine recording
-    fields, each recording in a folder of its own name.
+    are not needed. The recordings are also written as CSV files under their own
+    names, each run into a new folder below the job's.
     """
     scorer = scorer_for(spark, by_alias(jobs.model_versions(spark, tables_dir), ALIAS_PRODUCTION))
     votes = materialized(object_votes(scorer(jobs.prepare_features(spark, tables_dir, folder))))
     real = votes.where("y_pred = 1").select("name", "object_id")
     rows = jobs.csv_folder_scan(spark, tables_dir, folder)
     kept = materialized(rows.join(real, ["name", "object_id"], "left_semi").select("file_id", "row_seq", *RAW_FIELDS))
-    (
-        kept.repartitionByRange("file_id", "row_seq").sortWithinPartitions("file_id", "row_seq")
-        .select("file_id", *RAW_FIELDS)
-        .write.mode("overwrite").option("header", True).partitionBy("file_id")
-        .csv(os.path.join(jobs.job_folder(spark, tables_dir, "clean_recordings"), folder))
-    )
+    written = os.path.join(jobs.job_folder(spark, tables_dir, "clean_recordings"), f"{folder}-{uuid.uuid4().hex}")
+    write_recording_files(kept, written)
     return kept
 
 

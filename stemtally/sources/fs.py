@@ -48,3 +48,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     fs.mkdirs(to.getParent())
     if not fs.rename(p, to):
         raise OSError(f"can't move {source} to {target}")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)

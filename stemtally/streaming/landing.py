@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stemtally.config import ERROR_THRESHOLD, MIN_FILES, PENDING, RUN_MONITORING
 from stemtally.functions.expressions import counted_flag, is_recording_name, label_flag, skip_reason
-from stemtally.operators.materialize import materialized
+from stemtally.operators.materialize import materialized, released
 from stemtally.operators.sampling import number_rows
 from stemtally.operators.voting import count_errors
 from stemtally.plans.archive import FileStore, delivery_id
@@ -157,9 +157,10 @@ class LandingStream:
             return
 
         def handle(batch: DataFrame, epoch: int) -> None:
-            self.take(batch, derived)
-            if after_batch:
-                after_batch(epoch)
+            with released(self.spark):
+                self.take(batch, derived)
+                if after_batch:
+                    after_batch(epoch)
 
         (
             self.spark.readStream.schema(self.spark.read.parquet(self.announced).schema)

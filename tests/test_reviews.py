@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pandas as pd
 import pytest
@@ -12,6 +13,7 @@ from stemtally.config import FEATURES
 from stemtally.operators.sampling import number_rows
 from stemtally.plans import jobs, reviews
 from stemtally.plans.features import counted_unscaled_features
+from stemtally.sources.csv_folder import read_recording_files
 from stemtally.sources.scan import scan_recordings
 from stemtally.sources.tables import read_detections, read_recordings
 
@@ -29,10 +31,13 @@ def test_clean_recordings_keeps_voted_objects_whole(spark, workspace):
     rows = rows[[key in wanted for key in zip(rows.name, rows.object_id)]]
     assert sorted(zip(kept.file_id, kept.row_seq)) == sorted(zip(rows.file_id, rows.row_seq))
     assert 0 < len(kept)
-    written = jobs.job_folder(spark, tables_dir(TABLES), "clean_recordings") + "/pending"
-    again = spark.read.option("header", True).csv(written)
-    assert again.count() == len(kept)
-    assert {r.file_id for r in again.select("file_id").distinct().collect()} == set(kept.file_id)
+    folder = jobs.job_folder(spark, tables_dir(TABLES), "clean_recordings")
+    (written,) = os.listdir(folder)
+    again = read_recording_files(spark, os.path.join(folder, written), "pending").toPandas()
+    assert set(again.file_id) == set(kept.file_id)
+    columns = ["object_id", "centroids_x", "area", "frames", "scores"]
+    first, second = (df.sort_values(["file_id", "row_seq"])[columns].reset_index(drop=True) for df in (kept, again))
+    pd.testing.assert_frame_equal(first, second, check_dtype=False)
 
 
 def test_miscount_breakdown_adds_up(spark, workspace):
