@@ -1,12 +1,11 @@
 """Harmonic packing of tokenized documents into fixed-length sequences.
 
-A sequence holds ``capacity`` tokens. Lengths fall into classes of reciprocal
-size: capacity, 1/2, 1/4, ... of it. A document is cut into the fewest pieces of
-such lengths, longest first, and a sequence of class 1/k takes exactly k pieces,
-so it is full without a search for fitting partners. Every task fills its own
-sequences; nothing is shuffled. The pieces left over at a task's end are laid
-end to end, longest first, into full sequences and, for the rest, a few shorter
-ones whose lengths are powers of two. No sequence needs padding.
+A sequence holds ``capacity`` tokens. Documents fall into classes by how many of their
+kind fit: more than 1/2 of the capacity, more than 1/3, and so on. A sequence of class k
+takes exactly k whole documents, without a search for fitting partners. What stays free
+there takes later documents that fit, or else the pieces of one that is cut for it.
+Documents longer than a sequence fill whole ones first. Every task fills its own
+sequences; nothing is shuffled, and only a task's last sequence needs padding.
 """
 
 from __future__ import annotations
@@ -14,7 +13,9 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -39,7 +40,20 @@ BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
-Piece = tuple[int | None, int, int, int, int]
+
+
+@dataclass
+class Part:
+    """Tokens of a document that have no place yet."""
+
+    doc_id: int | None
+    ids: bytes  # of the whole document, four bytes each
+    start: int
+    end: int
+
+    @property
+    def length(self) -> int:
+        return self.end - self.start
 
 
 class WordIds(dict):
@@ -87,49 +101,67 @@ def word_ids(definition: str) -> WordIds:
     return WordIds(definition)
 
 
-def cut(n_tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
-    """(start, length) of the pieces: whole sequences, then the powers of two
-    that make up the rest."""
-    start = 0
-    while start < n_tokens:
-        length = min(capacity, 1 << ((n_tokens - start).bit_length() - 1))
-        yield start, length
-        start += length
-
-
 class Sequences:
-    """The open sequences of one task, by piece length."""
+    """The open sequences of one task. Methods return rows of PIECE_SCHEMA."""
 
     def __init__(self, first_id: int, capacity: int) -> None:
         self.next_id, self.capacity = first_id, capacity
-        self.waiting: dict[int, list[Piece]] = {}
+        self.waiting: dict[int, list[Part]] = {}  # by class
+        self.gaps: list[tuple[int, int]] = []  # (free tokens, sequence), ascending
+        self.free = 0  # tokens in all gaps
+
+    def add(self, doc_id: int | None, ids: bytes) -> list[tuple]:
+        part, rows = Part(doc_id, ids, 0, len(ids) // 4), []
+        while part.length > self.capacity:
+            rows += self._open([part])
+        if self.free >= part.length:
+            return rows + self._fill(part)
+        alike = self.waiting.setdefault(self.capacity // part.length, [])
+        alike.append(part)
+        if len(alike) == self.capacity // part.length:
+            rows += self._open(self.waiting.pop(len(alike)))
+        return rows
 
-    def _close(self, pieces: list[Piece]) -> list[tuple]:
-        offset, rows = 0, []
-        for piece in pieces:
-            rows.append((*piece, self.next_id, offset))
-            offset += piece[2]
+    def _take(self, part: Part, room: int, sequence: int) -> tuple:
+        """The row of as much of the part as fits into a sequence's free end."""
+        start, part.start = part.start, min(part.end, part.start + room)
+        crc = zlib.crc32(part.ids[4 * start : 4 * part.start])
+        return part.doc_id, start, part.start - start, crc, len(part.ids) // 4, sequence, self.capacity - room
+
+    def _put(self, part: Part, room: int, sequence: int) -> tuple:
+        row = self._take(part, room, sequence)
+        if room > row[2]:
+            insort(self.gaps, (room - row[2], sequence))
+        self.free -= row[2]
+        return row
+
+    def _open(self, parts: list[Part]) -> list[tuple]:
+        """A new sequence with the given parts; what they leave free is a gap."""
+        sequence, room, rows = self.next_id, self.capacity, []
         self.next_id += 1
+        for part in parts:
+            rows.append(self._take(part, room, sequence))
+            room -= rows[-1][2]
+        if room:
+            insort(self.gaps, (room, sequence))
+            self.free += room
         return rows
 
-    def add(self, piece: Piece) -> list[tuple]:
-        """Rows of the sequence that the piece completes, if it does."""
-        length = piece[2]
-        pieces = self.waiting.setdefault(length, [])
-        pieces.append(piece)
-        return self._close(self.waiting.pop(length)) if len(pieces) * length == self.capacity else []
+    def _fill(self, part: Part) -> list[tuple]:
+        """Put a part into the smallest gap that holds it, else into the largest ones."""
+        rows = []
+        while part.length and self.gaps:
+            fitting = bisect_left(self.gaps, (part.length, -1))
+            rows.append(self._put(part, *self.gaps.pop(min(fitting, len(self.gaps) - 1))))
+        return rows
 
     def rest(self) -> list[tuple]:
-        """Rows of what is left, in sequences of full or power-of-two length.
-        In falling order of length no piece crosses the end of one."""
-        left = [p for length in sorted(self.waiting, reverse=True) for p in self.waiting[length]]
-        rows, at = [], 0
-        for _, room in cut(sum(p[2] for p in left), self.capacity):
-            begin = at
-            while room:
-                room -= left[at][2]
-                at += 1
-            rows += self._close(left[begin:at])
+        """Place what still waits, longest first: into gaps, then into new sequences."""
+        rows = []
+        for part in sorted((p for parts in self.waiting.values() for p in parts), key=lambda p: -p.length):
+            rows += self._fill(part)
+            if part.length:
+                rows += self._open([part])
         return rows
 
 
@@ -140,11 +172,8 @@ def pack(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int
 
     ``definition`` is the JSON text of a ``tokenizers`` tokenizer that drops
     white space and case. Each document ends with ``end_id``; a null or blank text is
-    that id alone. ``capacity`` is a power of two. Repeated rows are packed as
-    often as they occur.
+    that id alone. Repeated rows are packed as often as they occur.
     """
-    if capacity & (capacity - 1):
-        raise ValueError("capacity must be a power of two")
     last = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,12 +189,7 @@ def pack(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
-                ids = table.of(text) + last
-                tokens = len(ids) // 4
-                for start, length in cut(tokens, capacity):
-                    crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
-                    # Order of a piece's fields: as in PIECE_SCHEMA.
-                    rows += open_.add((doc_id, start, length, crc, tokens))
+                rows += open_.add(doc_id, table.of(text) + last)
             yield batch_of(rows)
         yield batch_of(open_.rest())
 
