@@ -4,8 +4,12 @@ Documents belong to domains softly. A naive Bayes classifier, learned from a
 table of labelled documents, gives each document a probability for every domain
 from the presence of a few telling cues (words, and coarse marks of a text's
 shape). Each document then gets a nonnegative rate, its expected number of
-copies, such that the expected words per domain meet the targets. The rates
-start at one and follow a projected gradient of the squared shortfall; every
+copies, such that the expected words per domain meet the targets. Without targets of
+the caller's, unwanted domains are kept to their limits: the target of a domain is then
+what there is of it, or what its limit allows if that is less. A document of a domain
+without limit is never used less than once then, and another never more than once.
+
+The rates start at one and follow a projected gradient of the squared distance; every
 step needs the domains' totals alone, one small aggregate. As the steps are
 short formulas over a document's domain probabilities, the rates are a column
 expression too. Everything is a built-in column function.
@@ -13,6 +17,7 @@ expression too. Everything is a built-in column function.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -20,11 +25,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stemtally.llm.text import free_name, let
+from stemtally.llm.text import drawn, free_name, let
 from stemtally.operators.materialize import materialized
 
-# Shares of all words that the domains should have.
-TARGETS = {"clean": 0.86, "poor": 0.03, "toxic": 0.11}
+log = logging.getLogger(__name__)
+
+# The largest shares of all words that the domains may have.
+LIMITS = {"clean": 1.0, "poor": 0.03, "toxic": 0.11}
 # About so many labelled documents are learned from, and so many cues are kept.
 SAMPLE_DOCS = 5_000
 CUES = 40
@@ -97,11 +104,10 @@ def learn_membership(docs: DataFrame, domains: DataFrame, names: list[str]) -> M
     domain) labels. Without labels every domain is equally likely."""
     known = domains.where(F.col("domain").isin(names))
     share = min(1.0, SAMPLE_DOCS / max(1, known.count()))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) < share * 1_000_000
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     cues = let(word_list(text), lambda w: F.array_distinct(F.concat(w, marks(text, w))))
     labelled = materialized(
-        docs.select("doc_id", "text").join(known.where(drawn), "doc_id").select("domain", cues.alias("cues"))
+        docs.select("doc_id", "text").join(known.where(drawn(share, "mix")), "doc_id").select("domain", cues.alias("cues"))
     )
     count = [F.count_if(F.col("domain") == name).alias(f"n_{i}") for i, name in enumerate(names)]
     docs_in = [int(x) for x in labelled.agg(*count).first()]
@@ -124,24 +130,45 @@ def learn_membership(docs: DataFrame, domains: DataFrame, names: list[str]) -> M
     return Membership(names, prior, {row["cue"]: weights(row) for row in best})
 
 
-def rate_of(found: Column, steps: list[list[float]]) -> Column:
-    """A document's rate after the given gradient steps."""
+def allowed_shares(shares: list[float], limits: list[float]) -> list[float]:
+    """What may be left of each domain, in shares of all words that there are now.
+    A domain may have its limit of what is left in total."""
+    free = [limit >= 1 for limit in limits]
+    left = 1.0
+    for _ in range(1000):  # falls to the largest total that satisfies all limits
+        allowed = [x if f else min(x, limit * left) for x, limit, f in zip(shares, limits, free)]
+        left, before = sum(allowed), left
+        if before - left < 1e-12:
+            break
+    return allowed
+
+
+def rate_of(found: Column, steps: list[list[float]], limits: list[float] | None = None) -> Column:
+    """A document's rate after the given gradient steps. With limits it is at least
+    one if the document's likeliest domain has none (1), otherwise at most one."""
+    likeliest = F.array_position(found["domains"], F.array_max(found["domains"]))
+    free = likeliest.isin([i + 1 for i, limit in enumerate(limits or []) if limit >= 1])
     rate = F.lit(1.0)
     for step in steps:
         move = F.lit(0.0)
         for i, x in enumerate(step):
             move += F.lit(float(x)) * F.get(found["domains"], F.lit(i))
         rate = F.greatest(F.lit(0.0), rate - move)
+        if limits:
+            rate = F.when(free, F.greatest(F.lit(1.0), rate)).otherwise(F.least(F.lit(1.0), rate))
     return rate
 
 
-def fit_rates(members: DataFrame, column: str, targets: list[float]) -> list[list[float]]:
-    """Gradient steps that bring the expected words per domain to ``targets``
-    (shares of all words). Shortfalls are measured relative to how far the
-    domains can move (their weighted second moments), where a step of length
-    one never overshoots. A domain that no document can belong to is left out.
+def fit_rates(
+    members: DataFrame, column: str, targets: list[float] | None = None, limits: list[float] | None = None
+) -> list[list[float]]:
+    """Gradient steps that bring the expected words per domain to ``targets`` (shares
+    of all words), or to what ``limits`` allow. Distances are measured relative to how far the domains can move (their
+    weighted second moments), where a step of length one never overshoots. The
+    steps end when no share changes by TOLERANCE any more; a gap that the rates'
+    bounds leave open is logged.
     """
-    found, k = F.col(column), len(targets)
+    found, k = F.col(column), len(limits or targets)
     n_words = found["n_words"]
     domain = [F.get(found["domains"], F.lit(i)) for i in range(k)]
     moments = [F.sum(n_words * domain[i] * domain[j]) for i in range(k) for j in range(k)]
@@ -149,15 +176,22 @@ def fit_rates(members: DataFrame, column: str, targets: list[float]) -> list[lis
     total = row[-1]
     if not total:
         return []
-    inverse = np.linalg.pinv(np.array(row[:-1]).reshape(k, k) / total, rcond=1e-9)
+    square = np.array(row[:-1]).reshape(k, k) / total
+    inverse = np.linalg.pinv(square, rcond=1e-9)
+    # The domains' probabilities sum to one, so these are their shares.
+    wanted = np.array(allowed_shares(square.sum(axis=1).tolist(), limits) if limits else targets)
     steps: list[list[float]] = []
+    before = np.full(k, np.inf)
     while len(steps) < STEPS:
-        rate = rate_of(found, steps)
+        rate = rate_of(found, steps, limits)
         now = members.agg(*[F.sum(rate * n_words * p) for p in domain]).first()
-        short = np.array([float(x) for x in now]) / total - np.array(targets)
-        if np.abs(short).max() < TOLERANCE:
+        over = np.array([float(x) for x in now]) / total - wanted
+        if min(np.abs(over).max(), np.abs(over - before).max()) < TOLERANCE:
             break
-        steps.append((inverse @ short).tolist())
+        before = over
+        steps.append((inverse @ over).tolist())
+    if np.abs(over).max() >= TOLERANCE:
+        log.warning("the domains' shares of all words miss their targets by %s", np.round(over, 6).tolist())
     return steps
 
 
@@ -167,27 +201,34 @@ def _copies(rate: Column) -> Column:
     return F.floor(rate + draw).cast("int")
 
 
-def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """(doc_id, n_words, a share per domain, rate, copies) of every row of
-    ``docs``. ``domains`` has (doc_id, domain) of labelled documents. A null
-    text has no words and no weight, and the rate that its shares imply."""
-    names = sorted(targets)
+    ``docs``. ``domains`` has (doc_id, domain) of labelled documents. ``targets`` are
+    shares of all words; without them LIMITS hold. A null text has no words and no
+    weight, and the rate that its shares imply."""
+    names = sorted(targets or LIMITS)
     model = learn_membership(docs, domains, names)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     members = materialized(docs.select("doc_id", model.of(text).alias("found")))
-    rate = rate_of(F.col("found"), fit_rates(members, "found", [targets[n] for n in names]))
+    aims = _aims(names, targets)
+    rate = rate_of(F.col("found"), fit_rates(members, "found", *aims), aims[1])
     shares = [F.get("found.domains", F.lit(i)).alias(f"share_{name}") for i, name in enumerate(names)]
     return members.select(
         "doc_id", F.col("found.n_words").cast("long").alias("n_words"), *shares, rate.alias("rate")
     ).withColumn("copies", _copies(F.col("rate")))
 
 
-def mix(docs: DataFrame, domains: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+def _aims(names: list[str], targets: dict[str, float] | None) -> tuple[list[float] | None, list[float] | None]:
+    """Targets and limits in the order of the names; one of the two is None."""
+    return ([targets[n] for n in names], None) if targets else (None, [LIMITS[n] for n in names])
+
+
+def mix(docs: DataFrame, domains: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """``docs`` with each row as often as its rate says, all columns kept."""
-    names = sorted(targets)
+    names = sorted(targets or LIMITS)
     model = learn_membership(docs, domains, names)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    column = free_name(docs, "found")
-    steps = fit_rates(materialized(docs.select(model.of(text).alias("found"))), "found", [targets[n] for n in names])
-    copies = let(model.of(text), lambda found: _copies(rate_of(found, steps)))
+    column, aims = free_name(docs, "found"), _aims(names, targets)
+    steps = fit_rates(materialized(docs.select(model.of(text).alias("found"))), "found", *aims)
+    copies = let(model.of(text), lambda found: _copies(rate_of(found, steps, aims[1])))
     return docs.withColumn(column, F.explode(F.array_repeat(F.lit(1), copies))).drop(column)

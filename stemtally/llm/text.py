@@ -34,6 +34,12 @@ def bucket(doc_id: Column, parts: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def drawn(share: float, salt: str = "") -> Column:
+    """Whether a document is in a sample of the given share, by a hash of its id."""
+    place = F.xxhash64("doc_id", F.lit(salt)).cast("double") / 2.0**64 + 0.5
+    return place < share
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Texts of an Arrow column as UTF-8 bytes, nulls as empty."""
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
