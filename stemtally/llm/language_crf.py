@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stemtally.llm.text import ranges, utf8
+from stemtally.llm.text import drawn, ranges, utf8
 
 # The sample: at most so many texts per language, and training lines from them.
 SAMPLE_TEXTS = 300
@@ -94,10 +94,11 @@ class LanguageField:
         flat, counts = self.rows(list(index))
         return np.add.reduceat(self.weights[flat], np.cumsum(counts) - counts)[at]
 
-    def marginals(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Language probabilities of every word, by forward-backward over texts
-        whose words follow each other in ``evidence``. ``lengths`` must fall:
-        step t then works on the texts longer than t, which come first."""
+    def messages(self, evidence: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Forward-backward over texts whose words follow each other in ``evidence``:
+        each word's own weights, the transition weights, and the normalized messages
+        that reach it from its text's start (itself included) and end. ``lengths``
+        must fall: step t then works on the texts longer than t, which come first."""
         emit = np.exp(evidence - evidence.max(axis=1, keepdims=True)) + 1e-12
         move = np.exp(self.transitions - self.transitions.max()).astype(emit.dtype)
         starts = np.cumsum(lengths) - lengths
@@ -111,9 +112,25 @@ class LanguageField:
             at = starts[: active[t]] + t
             before = (backward[at] * emit[at]) @ move.T
             backward[at - 1] = before / before.sum(axis=1, keepdims=True)
+        return emit, move, forward, backward
+
+    def marginals(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Language probabilities of every word."""
+        _, _, forward, backward = self.messages(evidence, lengths)
         both = forward * backward
         return both / both.sum(axis=1, keepdims=True)
 
+    def expected(self, evidence: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of lines of ``size`` words: every word's language probabilities, and how
+        often each language is expected to follow each."""
+        lines, k = len(evidence) // size, len(self.langs)
+        emit, move, forward, backward = self.messages(evidence, np.full(lines, size))
+        both = forward * backward
+        later = (emit * backward).reshape(lines, size, k)[:, 1:, None, :]
+        pair = forward.reshape(lines, size, k)[:, :-1, :, None] * move * later
+        pair /= pair.sum(axis=(2, 3), keepdims=True)
+        return both / both.sum(axis=1, keepdims=True), pair.sum(axis=(0, 1))
+
     def fit(self, lines: list[list[bytes]], states: np.ndarray, seed: int = 5) -> None:
         """Adaptive gradient ascent of the likelihood; lines are equally long."""
         k, size = len(self.langs), LINE_WORDS
@@ -130,18 +147,14 @@ class LanguageField:
                 own = np.repeat(np.arange(len(word)), counts[word])
                 used = flat[np.repeat(begin[word], counts[word]) + ranges(counts[word])]
                 evidence = np.add.reduceat(self.weights[used], np.cumsum(counts[word]) - counts[word])
-                marginal = self.marginals(evidence, np.full(len(part), size)).reshape(-1, size, k)
+                marginal, moved = self.expected(evidence, size)
                 truth = np.eye(k)[states[part]]
-                error = (truth - marginal).reshape(-1, k)
+                error = truth.reshape(-1, k) - marginal
                 rows = len(self.weights)
                 gradient = np.stack([np.bincount(used, error[own, j], rows) for j in range(k)], axis=1)
                 seen += gradient**2
                 self.weights += RATE * gradient / np.sqrt(seen)
-                # Expected moves, with neighbours' marginals taken as independent
-                # given the transition weights.
-                pair = marginal[:, :-1, :, None] * np.exp(self.transitions) * marginal[:, 1:, None, :]
-                pair /= pair.sum(axis=(2, 3), keepdims=True)
-                moves = np.einsum("bti,btj->ij", truth[:, :-1], truth[:, 1:]) - pair.sum(axis=(0, 1))
+                moves = np.einsum("bti,btj->ij", truth[:, :-1], truth[:, 1:]) - moved
                 seen_moves += moves**2
                 self.transitions += RATE * moves / np.sqrt(seen_moves)
 
@@ -231,7 +244,7 @@ def draw_sample(known: DataFrame, texts_per_lang: int) -> list[tuple[str, str]]:
     chosen = F.lit(False)
     for row in sizes:
         share = min(1.0, texts_per_lang / row["count"])
-        chosen |= (F.col("lang") == row["lang"]) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+        chosen |= (F.col("lang") == row["lang"]) & drawn(share)
     rows = known.where(chosen).limit(2 * texts_per_lang * max(1, len(sizes))).collect()
     return [(row["lang"], row["text"]) for row in rows]
 
