@@ -148,14 +148,15 @@ def rate_of(found: Column, steps: list[list[float]], limits: list[float] | None
     one if the document's likeliest domain has none (1), otherwise at most one."""
     likeliest = F.array_position(found["domains"], F.array_max(found["domains"]))
     free = likeliest.isin([i + 1 for i, limit in enumerate(limits or []) if limit >= 1])
+    least = F.when(free, 1.0).otherwise(0.0) if limits else F.lit(0.0)
+    most = F.when(free, float("inf")).otherwise(1.0) if limits else F.lit(float("inf"))
     rate = F.lit(1.0)
     for step in steps:
         move = F.lit(0.0)
         for i, x in enumerate(step):
             move += F.lit(float(x)) * F.get(found["domains"], F.lit(i))
-        rate = F.greatest(F.lit(0.0), rate - move)
-        if limits:
-            rate = F.when(free, F.greatest(F.lit(1.0), rate)).otherwise(F.least(F.lit(1.0), rate))
+        # Each step names the one before once, so the formula grows by a line a step.
+        rate = F.greatest(least, F.least(most, rate - move))
     return rate
 
 
