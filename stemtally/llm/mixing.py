@@ -10,9 +10,9 @@ what there is of it, or what its limit allows if that is less. A document of a d
 without limit is never used less than once then, and another never more than once.
 
 The rates start at one and follow a projected gradient of the squared distance; every
-step needs the domains' totals alone, one small aggregate. As the steps are
-short formulas over a document's domain probabilities, the rates are a column
-expression too. Everything is a built-in column function.
+step needs the domains' totals alone, one small aggregate. The steps are added up
+before the rates are brought within their bounds, so a rate is one short formula over
+a document's domain probabilities. Everything is a built-in column function.
 """
 
 from __future__ import annotations
@@ -151,13 +151,9 @@ def rate_of(found: Column, steps: list[list[float]], limits: list[float] | None
     least = F.when(free, 1.0).otherwise(0.0) if limits else F.lit(0.0)
     most = F.when(free, float("inf")).otherwise(1.0) if limits else F.lit(float("inf"))
     rate = F.lit(1.0)
-    for step in steps:
-        move = F.lit(0.0)
-        for i, x in enumerate(step):
-            move += F.lit(float(x)) * F.get(found["domains"], F.lit(i))
-        # Each step names the one before once, so the formula grows by a line a step.
-        rate = F.greatest(least, F.least(most, rate - move))
-    return rate
+    for i, x in enumerate(map(sum, zip(*steps))):
+        rate -= F.lit(float(x)) * F.get(found["domains"], F.lit(i))
+    return F.greatest(least, F.least(most, rate))
 
 
 def fit_rates(
