@@ -4,13 +4,14 @@ A line's key is the line without white space at its ends and with A-Z in lower
 case. A long enough key that occurs in enough documents keeps its lines only in
 the document with the largest id; every other line stays.
 
-Texts don't travel. Each line becomes a 128-bit hash with its document and
-position, and the hashes are range-partitioned by (hash, document) and sorted,
-largest document first. The first document of a hash is thus the one that keeps
-it, and a line that a third of all documents hold spreads over many partitions.
-A hash inside one partition is decided there; the hashes at a partition's two
-ends may go on next door, so their rows wait for totals over all partitions.
-What comes back per document is a compressed bitmap of the lines to keep.
+The search works without the texts. Each line becomes a 128-bit hash with its
+document and position, and the hashes are range-partitioned by (hash, document)
+and sorted, largest document first. The first document of a hash is thus the one
+that keeps it, and a line that a third of all documents hold spreads over many
+partitions. Each partition is read as a stream. A hash inside one partition is
+decided there; the hashes at a partition's two ends may go on next door, so they
+wait for totals over all partitions. What comes back per document is a compressed
+bitmap of the lines to keep, which is joined to the texts.
 """
 
 from __future__ import annotations
@@ -65,32 +66,67 @@ def _line_batches(min_chars: int):
 
 
 def _decide_batches(min_docs: int):
-    """Rows to drop of one sorted partition; of the first and last hash all
-    rows, with the hash, to be decided by totals."""
+    """Rows to drop of one sorted partition, decided batch by batch.
+
+    The partition's first hash may have begun next door: all its rows go out
+    with the hash, to be decided by totals. Of any other hash the first document
+    is the one that keeps it, and only the rows of the next few documents wait
+    until ``min_docs`` have come. The last hash may go on next door: its keeper
+    goes out with the number of documents seen, and so do rows still waiting.
+    """
+
+    def found(rows: pa.Table, open_hash: pa.Array, new_doc: np.ndarray) -> list[pa.RecordBatch]:
+        out = rows.select(["doc_id", "text_key", "position"]).append_column("open_hash", open_hash)
+        return out.append_column("new_doc", pa.array(new_doc.astype(np.int32))).to_batches()
+
+    def settled(rows: pa.Table) -> list[pa.RecordBatch]:
+        return found(rows, pa.nulls(rows.num_rows, pa.binary()), np.zeros(rows.num_rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held).combine_chunks()
-        text = table.column("hash").cast(pa.binary(16)).combine_chunks()
-        halves = np.frombuffer(text.buffers()[1], dtype="<u8", count=2 * len(text), offset=16 * text.offset).reshape(-1, 2)
-        doc = table.column("doc_id").to_numpy()
-        new_hash = np.concatenate(([True], (halves[1:] != halves[:-1]).any(axis=1)))
-        new_doc = new_hash | np.concatenate(([True], doc[1:] != doc[:-1]))
-        run_of = np.cumsum(new_hash) - 1
-        docs = np.bincount(run_of, weights=new_doc)
-        keeper = doc[new_hash][run_of]
-        is_open = (run_of == 0) | (run_of == run_of[-1])
-        out = np.nonzero(is_open | ((docs[run_of] >= min_docs) & (doc != keeper)))[0]
-        at = pa.array(out)
-        hashes = pa.compute.if_else(pa.array(is_open[out]), table.column("hash").take(at), pa.scalar(None, pa.binary()))
-        yield from (
-            table.select(["doc_id", "text_key", "position"]).take(at)
-            .append_column("open_hash", hashes)
-            .append_column("new_doc", pa.array(new_doc[out].astype(np.int32)))
-            .to_batches(max_chunksize=65536)
-        )
+        first = last = None  # the partition's first hash, and that of the last row
+        keeper = last_doc = seen = 0  # of the last row's hash
+        waiting: list[pa.Table] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            text = batch.column("hash").cast(pa.binary(16))
+            halves = np.frombuffer(text.buffers()[1], "<u8", 2 * len(text), 16 * text.offset).reshape(-1, 2)
+            doc = batch.column("doc_id").to_numpy()
+            begins = text[0].as_py() != last
+            new_hash = np.concatenate(([begins], (halves[1:] != halves[:-1]).any(axis=1)))
+            new_doc = new_hash | np.concatenate(([doc[0] != last_doc], doc[1:] != doc[:-1]))
+            # Run 0 is the hash of the batch before; it has no rows here if that one ended.
+            run_of = np.cumsum(new_hash)
+            docs = np.bincount(run_of, weights=new_doc).astype(np.int64)
+            docs[0] += seen
+            keepers = np.concatenate(([keeper], doc[new_hash]))
+            if first is None:
+                first, first_run = text[0].as_py(), 1
+            else:
+                first_run = 0 if last == first else -1
+
+            is_open = run_of == first_run
+            if is_open.any():
+                at = pa.array(np.nonzero(is_open)[0])
+                yield from found(rows.take(at), batch.column("hash").take(at), new_doc[is_open])
+            if docs[0] >= min_docs:
+                for held in waiting:
+                    yield from settled(held)
+                waiting = []
+            other = ~is_open & (doc != keepers[run_of])
+            yield from settled(rows.take(pa.array(np.nonzero(other & (docs[run_of] >= min_docs))[0])))
+            if len(docs) > 1:
+                waiting = []
+            if docs[-1] < min_docs:
+                waiting.append(rows.take(pa.array(np.nonzero(other & (run_of == len(docs) - 1))[0])))
+            last, last_doc, seen, keeper = text[-1].as_py(), doc[-1], docs[-1], keepers[-1]
+        if last != first:
+            ends = {"doc_id": [keeper], "text_key": [0], "position": [0]}
+            schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("position", pa.int32())])
+            yield from found(pa.table(ends, schema), pa.array([last], pa.binary()), np.array([seen]))
+            for held in waiting:
+                yield from found(held, held.column("hash"), np.zeros(held.num_rows))
 
     return run
 

@@ -39,8 +39,9 @@ MEASURES = ("word_length", "symbols", "shouted", "dup_lines")
 # Languages differ in word length by nature: the corpus sets no limit on it, and
 # short words are as odd as long ones.
 BY_LANGUAGE = "word_length"
-# A group of fewer documents has no limits of its own.
-MIN_GROUP = 200
+# A group's own limits weigh as much as its documents, those of the wider group
+# (its language, then the corpus) as much as this many.
+PRIOR_DOCS = 200
 # Groups whose limits are sent to every executor (about 100 bytes each).
 # Beyond that many, the limits are joined by a shuffle.
 MAX_BROADCAST_GROUPS = 100_000
@@ -148,15 +149,18 @@ def fences(counted: DataFrame, column: str) -> DataFrame:
     overall = overall.select(limits(overall).alias("all_limits"))
     groups = own.select("lang", "source", "docs", limits(own).alias("own_limits")).alias("g")
 
+    def blended(docs: str, own: Column, wider: Column) -> Column:
+        return (F.col(docs) * own + PRIOR_DOCS * wider) / (F.col(docs) + PRIOR_DOCS)
+
     def strictest(name: str) -> list[Column]:
-        from_own = F.when(F.col("g.docs") >= MIN_GROUP, F.col("own_limits"))
-        from_lang = F.when(F.col("l.docs") >= MIN_GROUP, F.col("lang_limits"))
-        # Nulls, the limits of small groups, are passed over.
-        found = [from_own, F.col("lang_limits")] if name == BY_LANGUAGE else [from_own, from_lang, F.col("all_limits")]
-        return [
-            F.greatest(*[x[f"{name}_low"] for x in found]).alias(f"{name}_low"),
-            F.least(*[x[f"{name}_high"] for x in found]).alias(f"{name}_high"),
-        ]
+        def ends(end: str) -> list[Column]:
+            own, lang, every = (F.col(x)[f"{name}_{end}"] for x in ("own_limits", "lang_limits", "all_limits"))
+            if name == BY_LANGUAGE:
+                return [blended("g.docs", own, lang), lang]
+            of_lang = blended("l.docs", lang, every)
+            return [blended("g.docs", own, of_lang), of_lang, every]
+
+        return [F.greatest(*ends("low")).alias(f"{name}_low"), F.least(*ends("high")).alias(f"{name}_high")]
 
     return materialized(
         groups.join(by_lang.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")), "left")
