@@ -189,7 +189,9 @@ def _judged(counted: DataFrame, column: str, limits: DataFrame) -> DataFrame:
     )
     verdict = F.struct(
         of_words["n_words"], of_words["word_chars"], of_words["n_symbols"], found["lines"]["n_dup_lines"],
-        of_words["n_repeat_words"], failed.alias("base_failed"), (~failed & within).alias("kept"),
+        # One condition, not a conjunction: the optimizer would push the parts of a
+        # filter on it below the join, and count each text once more for every part.
+        of_words["n_repeat_words"], failed.alias("base_failed"), F.when(failed, False).otherwise(within).alias("kept"),
     )
     rest = [counted[c] for c in counted.columns if c != column]
     return counted.join(limits, same).select(*rest, verdict.alias(column))
