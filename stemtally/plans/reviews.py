@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stemtally.config import ALIAS_PRODUCTION, FEATURES, HISTORY, PENDING, RAW_FIELDS
 from stemtally.functions.expressions import is_recording_name, recording_name, scale_divisor
 from stemtally.operators.materialize import materialized
+from stemtally.operators.overlap import doubled_tracks
 from stemtally.operators.scaling import approx_quartile_table
 from stemtally.operators.voting import count_report, error_summary, object_votes
 from stemtally.plans import jobs
@@ -112,3 +113,33 @@ def model_drift_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("n_drifted", F.count_if(F.col("drifted")).over(Window.partitionBy("file_id")))
         .select("file_id", *[c for c in now.columns if c != "file_id"], *past.columns[1:], "shift", "drifted", "n_drifted")
     )
+
+
+def double_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of tracks that follow one stem at the same time, which inflates a
+    recording's count, and whether both were counted."""
+    return doubled_tracks(scan_recordings(read_detections(spark, tables_dir)))
+
+
+def stem_count_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many stems each pending recording really shows, with a likely range.
+
+    The production model's count is corrected by what it missed or made up on all
+    history; ``low`` and ``high`` are what it would be in the recordings at the 5th
+    and 95th percentile. Labels of pending recordings play no part.
+    """
+    counts = materialized(jobs.file_counts(spark, tables_dir))
+    ratio = F.when(F.col("y_pred") > 0, F.col("y") / F.col("y_pred"))
+    # One value per recording of history, equal ones counted together.
+    factors = counts.where(F.col("folder") == HISTORY).agg(
+        F.when(F.sum("y_pred") > 0, F.sum("y") / F.sum("y_pred")).alias("n_stems"),
+        F.percentile(ratio, 0.05).alias("low"), F.percentile(ratio, 0.95).alias("high"),
+    )
+    detected = counts.where(F.col("folder") == PENDING).select("name", F.col("y_pred").cast("double"))
+    names = scan_recordings(read_detections(spark, tables_dir), PENDING).select("name").distinct()
+    n_detected = F.coalesce("y_pred", F.lit(0.0))
+    return (
+        names.join(detected, "name", "left")
+        .crossJoin(F.broadcast(factors))  # one row
+        .select("name", n_detected.alias("n_detected"), *[(n_detected * F.col(x)).alias(x) for x in factors.columns])
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stemtally.plans import jobs
+from stemtally.plans import jobs, reviews
 from stemtally.plans.oracles import oracle_queries
 
 from compare import frames_equal
@@ -12,6 +12,7 @@ from conftest import duck, tables_dir
 
 JOB = {
     "balance_classes": jobs.balance_classes_job,
+    "double_tracks": reviews.double_tracks,
 }
 
 KEYS = {

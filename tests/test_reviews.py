@@ -97,3 +97,18 @@ def test_numbering_follows_the_order_across_partitions(spark):
     assert [r.neg_index for r in got] == list(range(5000))
     keys = [(r.file_id, r.row_seq) for r in got]
     assert keys == sorted(keys)
+
+
+def test_stem_count_estimate_corrects_by_history(spark, workspace):
+    got = reviews.stem_count_estimate(spark, tables_dir(TABLES)).toPandas().set_index("name")
+    counts = jobs.file_counts(spark, tables_dir(TABLES)).toPandas().astype({"y": float, "y_pred": float})
+    past = counts[counts.folder == "history"]
+    ratios = (past.y / past.y_pred)[past.y_pred > 0]
+    factors = {"n_stems": past.y.sum() / past.y_pred.sum(), "low": ratios.quantile(0.05), "high": ratios.quantile(0.95)}
+    detected = counts[counts.folder == "pending"].set_index("name").y_pred
+    names = set(jobs.csv_folder_scan(spark, tables_dir(TABLES), "pending").toPandas().name)
+    assert set(got.index) == names and got.index.is_unique
+    for name, row in got.iterrows():
+        assert row.n_detected == detected.get(name, 0.0)
+        for column, factor in factors.items():
+            assert math.isclose(row[column], row.n_detected * factor, abs_tol=1e-9)
