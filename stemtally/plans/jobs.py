@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -459,18 +460,20 @@ def offline_metrics_check(spark: SparkSession, tables_dir: str, folder: str = PE
 
 
 def baseline_registration(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    """Score version 1 on history and record its error as the first metrics record."""
+    """Score version 1 on history and record its error in the metrics table.
+
+    Each call adds a record; one that repeats a ``run_id`` replaces that run's."""
     root = job_folder(spark, tables_dir, "baseline_registration")
     row = version_row(read_model_versions(spark, tables_dir), 1)
     started = datetime.now(timezone.utc).replace(tzinfo=None)
     ev = evaluate(prepare_features(spark, tables_dir, HISTORY), scorer_for(spark, row))
     fig = ev.figures()
-    run_id = run_id or lc.run_id_for(os.path.abspath(tables_dir), RUN_BASELINE)
+    n_files = _scan(spark, tables_dir, HISTORY).select("file_id").distinct().count()
     rec = metric_record(
-        spark, run_id=run_id, run_name=RUN_BASELINE, model_version=1, started_at=started,
+        spark, run_id=run_id or uuid.uuid4().hex, run_name=RUN_BASELINE, model_version=1, started_at=started,
         logged_at=datetime.now(timezone.utc).replace(tzinfo=None), status="FINISHED",
         mean_error=fig["mean_error"], max_error=fig["max_error"], mean_diff=fig["mean_diff"],
-        max_diff=fig["max_diff"], n_files=int(fig["n_names"]),
+        max_diff=fig["max_diff"], n_files=n_files,
     )
     write_metrics(rec, os.path.join(root, "metrics"))
     return _one_row(spark, {

@@ -10,6 +10,8 @@ import pytest
 from stemtally.plans import jobs
 from stemtally.plans.sinks import METRIC_SCHEMA, write_metrics, write_run_rows
 
+from conftest import tables_dir
+
 DETECTIONS = (
     "file_id string, folder string, row_seq long, object_id long, centroids_x double, centroids_y double, "
     "aspect_ratio double, area double, frames long, scores double, counted string, ground_truth string"
@@ -82,3 +84,15 @@ def test_long_ids_are_read_exactly(spark, tmp_path, text, expected):
 
     (tmp_path / "a.csv").write_text(f"h,h,h,h,h,h,h,h,h\n{text},1,2,1,4,5,0.5,True,1\n")
     assert read_recording_files(spark, str(tmp_path), "pending").first().object_id == expected
+
+
+def test_each_baseline_adds_a_record(spark, workspace):
+    tables = tables_dir("sf0.001")
+    jobs.baseline_registration(spark, tables)
+    for _ in range(2):
+        jobs.baseline_registration(spark, tables, run_id="again")
+    metrics = os.path.join(jobs.job_folder(spark, tables, "baseline_registration"), "metrics")
+    records = spark.read.parquet(metrics).collect()
+    files = jobs.csv_folder_scan(spark, tables, "history").select("file_id").distinct().count()
+    assert len(records) == 2 and "again" in {r.run_id for r in records}
+    assert {r.n_files for r in records} == {files}
