@@ -44,20 +44,25 @@ def counted_track_features(velocity_rows: DataFrame) -> DataFrame:
     appearance order, min-max of mean velocity over counted rows, which equals
     that over counted tracks) read objects, not detections.
     """
-    tracks = corrected_tracks(track_summary(velocity_rows)).where(F.col("n_counted") > 0)
+    tracks = corrected_tracks(materialized(track_summary(velocity_rows))).where(F.col("n_counted") > 0)
     tracks = materialized(tracks)
     gaps = appearance_gaps(tracks.select(*TRACK_KEY, "first_frame"))
     t = tracks.join(gaps, list(TRACK_KEY), "inner")
     t = minmax_scale(t, "mean_velocity_fps", FILE_KEY, "normalized_speed")
     return t.select(
-        *TRACK_KEY, "flipped", "span", "mean_velocity_fps", "std_area", "adj_std_area",
+        *TRACK_KEY, "n_counted", "flipped", "span", "mean_velocity_fps", "std_area", "adj_std_area",
         "dist_between_apps", (F.col("span") * F.col("normalized_speed")).alias("adjusted_frames"),
         "normalized_speed",
     )
 
 
 def counted_unscaled_features(rows: DataFrame) -> DataFrame:
-    """Counted rows with the label and the 12 features before robust scaling.
+    """Counted rows with the label and the 12 features before robust scaling."""
+    return _unscaled_with_sizes(rows)[0]
+
+
+def _unscaled_with_sizes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counted, unscaled rows, and how many each file has (``n_rows``).
 
     ``frames`` is the track span here. The line velocities are materialized
     once, partitioned by track; the per-track features join back onto them
@@ -67,18 +72,20 @@ def counted_unscaled_features(rows: DataFrame) -> DataFrame:
     tracks = materialized(counted_track_features(v))
     counted = v.where(counted_flag("counted")).join(tracks, list(TRACK_KEY), "inner")
     velocity = F.when(F.col("flipped"), -F.col("velocity")).otherwise(F.col("velocity"))
-    return counted.select(
+    unscaled = counted.select(
         *KEY_COLUMNS,
         label_flag("ground_truth").alias("ground_truth"),
         "centroids_x", "centroids_y", "aspect_ratio", "area",
         F.col("span").alias("frames"), "scores", velocity.alias("velocity"),
         "mean_velocity_fps", "std_area", "adj_std_area", "dist_between_apps", "adjusted_frames",
     ).select(*KEY_COLUMNS, "ground_truth", *[F.col(c).cast("double") for c in FEATURES])
+    return unscaled, tracks.groupBy(*FILE_KEY).agg(F.sum("n_counted").alias("n_rows"))
 
 
 def scaled_features(rows: DataFrame) -> DataFrame:
     """Counted rows with the 12 robust-scaled features, before the missing-value drop."""
-    return robust_scale(counted_unscaled_features(rows), FEATURES, FILE_KEY).select(*OUTPUT_COLUMNS)
+    unscaled, sizes = _unscaled_with_sizes(rows)
+    return robust_scale(unscaled, FEATURES, FILE_KEY, sizes).select(*OUTPUT_COLUMNS)
 
 
 def prepare_features(rows: DataFrame) -> DataFrame:
@@ -114,4 +121,5 @@ def incomplete_rows(rows: DataFrame) -> DataFrame:
 def feature_quartiles(rows: DataFrame) -> DataFrame:
     """The per-file robust-scaler fit: one row per file with counted rows and per
     feature, with n_values, q25, median, q75 and divisor."""
-    return quartile_table(counted_unscaled_features(rows), FEATURES, FILE_KEY)
+    unscaled, sizes = _unscaled_with_sizes(rows)
+    return quartile_table(unscaled, FEATURES, FILE_KEY, sizes)

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stemtally.operators import scaling
 from stemtally.operators.ordered import ordered_lag
-from stemtally.operators.scaling import exact_quartiles
+from stemtally.operators.scaling import exact_quartiles, quartile_table, robust_scale
 
 
 @pytest.fixture()
@@ -129,3 +130,26 @@ def test_ordered_lag_matches_window(many_slices, workspace):
     ).collect():
         exp[(r["g"], r["o"])] = None if r["n"] == 1 else (r["po"], r["px"])
     assert got == exp
+
+
+def test_large_groups_scale_like_small_ones(spark, monkeypatch):
+    """A group too large to be sorted whole gets the same scaled values and the same fit."""
+    rows = spark.range(900).select(
+        F.when(F.col("id") % 3 == 0, "b").otherwise("a").alias("g"), "id",
+        F.when(F.col("id") % 7 > 0, F.sin("id") * 100).alias("v"), F.lit(4.0).alias("same"),
+        F.lit(None).cast("double").alias("none"),
+    )
+    sizes = rows.groupBy("g").agg(F.count("*").alias("n_rows"))
+    columns = ["v", "same", "none"]
+
+    def results():
+        scaled = robust_scale(rows, columns, ["g"], sizes).select("g", "id", *columns)
+        fit = quartile_table(rows, columns, ["g"], sizes)
+        return sorted(scaled.collect()), sorted(fit.collect(), key=lambda r: (r["g"], r["feature"]))
+
+    whole = results()
+    monkeypatch.setattr(scaling, "WHOLE_ROWS", 400)  # only group a is larger
+    assert results() == whole
+    q25, median, q75 = np.percentile([r["v"] for r in rows.where("g = 'a' and v is not null").collect()], [25, 50, 75])
+    got = next(r for r in whole[1] if r["g"] == "a" and r["feature"] == "v")
+    assert [got["q25"], got["median"], got["q75"]] == pytest.approx([q25, median, q75])
