@@ -3,9 +3,8 @@
 Word counts of the whole training corpus come first; every word's probability
 rests on them. A small gated recurrent network, fitted by truncated backpropagation,
 then says which kind of word comes next. It starts on the driver with a few hundred
-stretches of text. Then every task trains a copy of its own on a fixed share of its
-documents, and the copies' mean is the model, so what it learns from grows with the
-corpus. Of a long text one stretch is taken at most. Its output softmax is factored into classes: common words are grouped by
+stretches of text. Then every task trains a copy of its own on all its training
+documents, each to the last word, and the copies' mean is the model. Its output softmax is factored into classes: common words are grouped by
 frequency, and the network also picks the word within the class; all other words
 are grouped by their endings, and within such a class the corpus counts decide.
 Documents are read in windows with the state carried from one to the next, so a
@@ -43,14 +42,13 @@ VOCABULARY = GROUP * COMMON_GROUPS
 STATE = 32
 LANES = 256
 WINDOW = 64
-# The network's training: texts for its start, the share of all texts that the tasks
-# learn from, and how they are gone through.
+# The network's training: texts for its start, and how texts are gone through.
 SAMPLE_TEXTS = 600
-SHARE = 0.04
-STRETCH = 1_000  # words taken of a text at most
+STRETCH = 1_000  # words that the start takes of a text at most
 EPOCHS = 3
 MIN_STEPS = 300  # a small sample is gone through more often
 TRAIN_LANES = 64
+TASK_LANES = 512  # tasks have more text to read side by side
 TRAIN_WINDOW = 24
 RATE = 0.004
 
@@ -181,38 +179,40 @@ class GatedNetwork:
             states.append(state)
         self.log_probability(np.concatenate(states), target.ravel(), gradient)
         from_output = gradient.pop("states").reshape(len(given), -1, STATE)
-        later = np.zeros_like(state)
+        later, changes = np.zeros_like(state), [state] * len(given)
         for t in range(len(given) - 1, -1, -1):
             before, update, reset, fresh, kept = trace[t]
             change = from_output[t] + later
             to_fresh = change * (1 - update) * (1 - fresh**2)
             to_update = change * (before - fresh) * update * (1 - update)
             to_reset = to_fresh * kept * reset * (1 - reset)
-            np.add.at(gradient["input"], given[t], np.concatenate((to_update, to_reset, to_fresh), axis=1))
+            changes[t] = np.concatenate((to_update, to_reset, to_fresh), axis=1)
             to_state = np.concatenate((to_update, to_reset, to_fresh * reset), axis=1)
             gradient["state"] += before.T @ to_state
             later = np.where(first[t][:, None], 0, change * update + to_state @ self.weights["state"].T)
+        order = np.argsort(given, axis=None, kind="stable")
+        symbols, starts = np.unique(given.ravel()[order], return_index=True)
+        gradient["input"][symbols] = np.add.reduceat(np.concatenate(changes)[order], starts)
         return gradient, state
 
-    def fit(self, texts: list[np.ndarray], seed: int = 2, rate: float = RATE, least_steps: int = MIN_STEPS, epochs: int = EPOCHS) -> None:
-        """Truncated backpropagation with adaptive steps (Adam)."""
+    def fit(self, texts: list[np.ndarray], seed: int = 2, rate: float = RATE, least_steps: int = MIN_STEPS, epochs: int = EPOCHS, lanes: int = TRAIN_LANES) -> None:
+        """Truncated backpropagation with adaptive steps (Adam). Every word is learned
+        from; the first ones come again where they fill up the last lane."""
         rng = np.random.default_rng(seed)
         mean = {name: np.zeros_like(w) for name, w in self.weights.items()}
         square = {name: np.zeros_like(w) for name, w in self.weights.items()}
         steps = 0
-        windows = math.ceil(sum(map(len, texts)) // TRAIN_LANES / TRAIN_WINDOW)
+        length = math.ceil(sum(map(len, texts)) / lanes)
+        windows = math.ceil(length / TRAIN_WINDOW)
         epochs = max(epochs, math.ceil(least_steps / max(1, windows)))
         for _ in range(epochs):
-            target = np.concatenate([texts[i] for i in rng.permutation(len(texts))])
-            length = len(target) // TRAIN_LANES
-            if not length:
-                return
+            target = np.resize(np.concatenate([texts[i] for i in rng.permutation(len(texts))]), length * lanes)
             given = np.concatenate(([START], target[:-1]))
             given[1:][target[:-1] == self.end] = START
-            lanes = [x[: length * TRAIN_LANES].reshape(TRAIN_LANES, length).T for x in (given, target)]
-            state = np.zeros((TRAIN_LANES, STATE), dtype=np.float32)
+            read = [x.reshape(lanes, length).T for x in (given, target)]
+            state = np.zeros((lanes, STATE), dtype=np.float32)
             for t in range(0, length, TRAIN_WINDOW):
-                now, then = (x[t : t + TRAIN_WINDOW] for x in lanes)
+                now, then = (x[t : t + TRAIN_WINDOW] for x in read)
                 gradient, state = self.window_gradient(now, then, now == START, state)
                 steps += 1
                 pace = rate * 0.1 ** (steps / (epochs * windows)) * math.sqrt(1 - 0.99**steps) / (1 - 0.9**steps)
@@ -346,6 +346,21 @@ def _symbols(corpus: Corpus, texts: list[list[bytes]]) -> list[np.ndarray]:
     return np.split(corpus.look_up(words)[2][at], np.cumsum([len(t) for t in texts])[:-1])
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[bytes]]]:
+    """The tokens of all texts, about CHUNK_WORDS at a time."""
+    held: list[list[bytes]] = []
+    size = 0
+    for batch in batches:
+        for text in utf8(batch.column("text")):
+            held.append(tokens(text))
+            size += len(held[-1])
+            if size >= CHUNK_WORDS:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
 WEIGHTS = "weights binary, words double"
 
 
@@ -354,11 +369,9 @@ def _train_batches(corpus: Corpus, network: GatedNetwork):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, size = copy.deepcopy(network), 0
-        for batch in batches:
-            texts = [stretch(t) for t in utf8(batch.column("text"))]
-            if texts:
-                own.fit(_symbols(corpus, texts), rate=RATE / 10, least_steps=1, epochs=1)
-                size += sum(map(len, texts))
+        for texts in _chunks(batches):
+            own.fit(_symbols(corpus, texts), rate=RATE / 10, least_steps=1, epochs=1, lanes=TASK_LANES)
+            size += sum(map(len, texts))
         if size:
             flat = np.concatenate([w.ravel() for w in own.weights.values()]).astype(np.float64) * size
             yield pa.RecordBatch.from_pydict({"weights": [flat.tobytes()], "words": [float(size)]})
@@ -376,8 +389,8 @@ def _add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_network(training: DataFrame, corpus: Corpus) -> GatedNetwork:
-    """A network that starts from about SAMPLE_TEXTS texts and goes on with SHARE of
-    all, both drawn by a hash of their ids."""
+    """A network that starts from about SAMPLE_TEXTS texts, drawn by a hash of their
+    ids, and then learns from all."""
     network = GatedNetwork(end=int(corpus.look_up([END])[2][0]))
     share = min(1.0, SAMPLE_TEXTS / max(1, training.count()))
 
@@ -391,7 +404,7 @@ def fit_network(training: DataFrame, corpus: Corpus) -> GatedNetwork:
     if not texts:
         return network
     network.fit(_symbols(corpus, texts))
-    trained = training.where(drawn(SHARE, "share")).select("text").mapInArrow(_train_batches(corpus, network), WEIGHTS)
+    trained = training.select("text").mapInArrow(_train_batches(corpus, network), WEIGHTS)
     # Added up in two steps, so that the driver gets few of them.
     parts = math.isqrt(training.rdd.getNumPartitions()) + 1
     sums = trained.repartition(parts).mapInArrow(_add_batches, WEIGHTS).collect()

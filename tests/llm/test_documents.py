@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stemtally.llm.language_crf import LanguageField, predict_language
+from stemtally.llm import language_model
 from stemtally.llm.language_model import STRETCH, score_documents, stretch
 from stemtally.llm.line_dedup import drop_shared_lines
 from stemtally.llm.mixing import allowed_shares, label_domains, mix, mixing_rates
@@ -231,6 +232,15 @@ def test_language_of_held_out_texts(docs, rows, empty):
     assert predict_language(empty, F.lit(False)).count() == 0
 
 
+def test_language_model_learns_from_every_word(spark):
+    texts = spark.range(40).select(F.repeat(F.concat(F.lit("word"), F.col("id") % 9, F.lit(" ")), 50).alias("text"))
+    texts = texts.union(spark.range(1).select(F.repeat(F.lit("long "), 3 * STRETCH)))
+    _, corpus = language_model.count_corpus(texts)
+    network = language_model.GatedNetwork(end=int(corpus.look_up([language_model.END])[2][0]))
+    learned = texts.mapInArrow(language_model._train_batches(corpus, network), language_model.WEIGHTS)
+    assert learned.agg(F.sum("words")).first()[0] == corpus.tokens == 40 * 51 + 3 * STRETCH + 1
+
+
 def test_likelihood_beats_word_counts(docs, empty):
     found = score_documents(docs, F.col("doc_id") % 5 == 1).toPandas()
     held = found[found.held_out & (found.doc_id < 240)]
