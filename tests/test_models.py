@@ -57,3 +57,11 @@ def test_depths_are_compared_on_unseen_recordings(spark, workspace):
     off = found["diff"].abs().groupby(found.max_depth).mean()
     best = min(means.index, key=lambda depth: (means["mean_error"]["first"][depth], off[depth], depth))
     assert means[means["chosen"]["all"]].index.tolist() == [best]
+
+
+def test_training_rows_are_stored_in_equal_parts(spark, workspace, tmp_path):
+    features = lifecycle.merged_features(read_detections(spark, tables_dir(TABLES)))
+    training = lifecycle.train_model(features, str(tmp_path / "model"), n_trees=1)
+    parts = [row["count"] for row in training.balanced.groupBy(F.input_file_name()).count().collect()]
+    assert len(parts) == spark.sparkContext.defaultParallelism and max(parts) < 1.2 * min(parts)
+    assert training.scored.count() == training.balanced.count()
