@@ -180,6 +180,11 @@ def _quartile_group(columns: Sequence[str], keys: Sequence[str]) -> Callable[[pa
     return fit
 
 
+def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit in a task, and those of larger groups if there are any."""
+    return _by_size(rows, keys, rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")))
+
+
 def _by_size(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit in a task, and those of larger groups if there are any.
     Larger groups are few, so their keys and quartiles are sent to the rows."""
@@ -190,6 +195,18 @@ def _by_size(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> tuple[Da
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
 
 
+def scale_whole_groups(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """``robust_scale`` for groups that each fit in a task."""
+    return rows.groupBy(*keys).applyInArrow(_scaled_group(columns), rows.schema)
+
+
+def whole_group_quartiles(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Each group's quartiles and counts, for groups that each fit in a task."""
+    types = ", ".join(f"{_quantile_column(c)} array<double>, _n_{c} long" for c in columns)
+    named = ", ".join(f"{k} {dict(rows.dtypes)[k]}" for k in keys)
+    return rows.select(*keys, *columns).groupBy(*keys).applyInArrow(_quartile_group(columns, keys), f"{named}, {types}")
+
+
 def robust_scale(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], sizes: DataFrame) -> DataFrame:
     """Replace each column (doubles) by (v - median) / (q75 - q25) within its group; a
     spread below the constant tolerance divides by 1, null stays null. ``sizes`` has
@@ -197,7 +214,7 @@ def robust_scale(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], s
     other = [c for c in rows.columns if c not in columns]
     rows = rows.select(*other, *columns)
     small, large = _by_size(rows, keys, sizes)
-    scaled = small.groupBy(*keys).applyInArrow(_scaled_group(columns), rows.schema)
+    scaled = scale_whole_groups(small, columns, keys)
     if large is None:
         return scaled
     stats = exact_quartiles(materialized(large.select(*keys, *columns)), columns, keys)
@@ -216,11 +233,14 @@ def quartile_table(rows: DataFrame, columns: Sequence[str], keys: Sequence[str],
     """The robust-scaler fit in long form: one row per group and column with
     n_values, q25, median, q75 and the divisor used. ``sizes`` as for ``robust_scale``."""
     small, large = _by_size(rows.select(*keys, *columns), keys, sizes)
-    types = ", ".join(f"{_quantile_column(c)} array<double>, _n_{c} long" for c in columns)
-    named = ", ".join(f"{k} {dict(rows.dtypes)[k]}" for k in keys)
-    stats = small.groupBy(*keys).applyInArrow(_quartile_group(columns, keys), f"{named}, {types}")
+    stats = whole_group_quartiles(small, columns, keys)
     if large is not None:
         stats = stats.unionByName(exact_quartiles(materialized(large), columns, keys))
+    return quartile_rows(stats, columns, keys)
+
+
+def quartile_rows(stats: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One row per group and column from each group's quartiles and counts."""
     entries = F.array(*[
         F.struct(
             F.lit(c).alias("feature"),

@@ -8,16 +8,16 @@ Partitioning: the row-level work runs in one exchange hashed on the *track*
 key, so a very large recording spreads over as many tasks as it has tracks.
 Track statistics are grouped aggregates over that same partitioning (no new
 exchange). Per-file figures (the direction of travel, the appearance order)
-are computed from the per-track table, one row per object, and joined back;
-no window is ever partitioned by file, over rows or over tracks.
+are computed from the per-track table, one row per object, and joined back.
+Files that fit in a task take a shorter way (``counted_rows_of_whole_files``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stemtally.functions.expressions import counted_flag, label_flag, safe_divide
+from stemtally.functions.expressions import counted_flag, label_flag, safe_divide, scale_divisor
 from stemtally.operators.materialize import materialized, materialized_partitioned
 from stemtally.operators.ordered import ordered_lag
 
@@ -45,14 +45,19 @@ def by_track(rows: DataFrame) -> DataFrame:
     return rows.repartition(n, *TRACK_KEY)
 
 
-def with_raw_velocity(rows: DataFrame) -> DataFrame:
-    """Add ``velocity``: change in x over change in frame number since the previous
-    row of the track in file order; null on a track's first row, on a null input
-    and on a zero frame difference. No direction correction."""
+def raw_velocity() -> Column:
+    """Change in x over change in frame number since the previous row of the track
+    in file order; null on a track's first row, on a null input and on a zero frame
+    difference. No direction correction."""
     w = _seq_window()
     dx = F.col("centroids_x") - F.lag("centroids_x").over(w)
     dframe = F.col("frames") - F.lag("frames").over(w)
-    return by_track(rows).withColumn("velocity", safe_divide(dx, dframe))
+    return safe_divide(dx, dframe)
+
+
+def with_raw_velocity(rows: DataFrame) -> DataFrame:
+    """Add ``velocity`` as ``raw_velocity`` has it, with the rows hashed by track."""
+    return by_track(rows).withColumn("velocity", raw_velocity())
 
 
 def track_summary(velocity_rows: DataFrame) -> DataFrame:
@@ -150,6 +155,46 @@ def appearance_gaps(counted_tracks: DataFrame) -> DataFrame:
     gap = F.when(prev_id.isNull(), F.col("first_frame")).otherwise(F.col("first_frame") - prev_ff)
     return prev.select(*TRACK_KEY, gap.cast("double").alias("dist_between_apps"))
 
+
+def counted_rows_of_whole_files(rows: DataFrame) -> DataFrame:
+    """The counted rows with the corrected line velocity and all track features, for
+    files that each fit in a task.
+
+    The rows move once, by file. Every statistic is a window over a track or a file,
+    and all of these follow one sort order, so nothing is sorted, joined or stored again.
+    """
+    track, file = Window.partitionBy(*TRACK_KEY), Window.partitionBy(*FILE_KEY)
+    # The rows of the file's earlier objects; the last of them is the previous object's.
+    earlier = file.orderBy("object_id").rangeBetween(Window.unboundedPreceding, -1)
+    mean_raw = F.avg("velocity").over(track)
+    slowest, fastest = F.min("mean_velocity_fps").over(file), F.max("mean_velocity_fps").over(file)
+    before = F.last(F.struct("first_frame")).over(earlier)
+    return (
+        rows.repartition(*FILE_KEY)
+        .withColumn("velocity", raw_velocity())
+        .withColumns({
+            "first_frame": F.min("frames").over(track),
+            "span": (F.max("frames").over(track) - F.min("frames").over(track)).cast("double"),
+            "std_area": F.stddev_samp("area").over(track),
+            "mean_velocity_fps": mean_raw,
+            "flipped": F.coalesce(F.avg("velocity").over(file) < 0, F.lit(False)),
+        })
+        .where(counted_flag("counted")).dropna(subset=list(TRACK_KEY))
+        .withColumns({
+            c: F.when(F.col("flipped"), -F.col(c)).otherwise(F.col(c)) for c in ("velocity", "mean_velocity_fps")
+        })
+        .withColumn("adj_std_area", safe_divide(F.col("std_area"), F.col("span")))
+        .withColumns({
+            "normalized_speed": (F.col("mean_velocity_fps") - slowest) / scale_divisor(fastest - slowest),
+            "_before": before,
+        })
+        .withColumn("adjusted_frames", F.col("span") * F.col("normalized_speed"))
+        .withColumn("dist_between_apps", F.when(F.col("_before").isNull(), F.col("first_frame")).otherwise(
+            F.col("first_frame") - F.col("_before.first_frame")
+        ).cast("double"))
+    )
+
+
 def repeated_frames(rows: DataFrame) -> DataFrame:
     """Rows whose frame number equals that of the previous row of their track.
 

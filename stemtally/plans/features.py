@@ -16,7 +16,8 @@ The order of the steps is part of the meaning:
    tracks), which still counted in the quantiles.
 
 A file's rows depend on that file alone, so a recording's features can be
-computed, cached or stored per file.
+computed, cached or stored per file. Files that fit in a task are prepared whole,
+in one pass; the tracks and values of a larger one are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ from pyspark.sql import functions as F
 from stemtally.config import FEATURES
 from stemtally.functions.expressions import counted_flag, label_flag
 from stemtally.operators.materialize import materialized, materialized_partitioned
-from stemtally.operators.scaling import minmax_scale, quartile_table, robust_scale
+from stemtally.operators.scaling import (
+    split_by_size, minmax_scale, quartile_rows, quartile_table, robust_scale, scale_whole_groups, whole_group_quartiles,
+)
 from stemtally.operators.tracks import (
-    FILE_KEY, TRACK_KEY, appearance_gaps, corrected_tracks, track_summary, with_raw_velocity,
+    FILE_KEY, TRACK_KEY, appearance_gaps, corrected_tracks, counted_rows_of_whole_files, track_summary, with_raw_velocity,
 )
 
 KEY_COLUMNS = ("folder", "file_id", "name", "row_seq", "object_id")
@@ -72,20 +75,24 @@ def _unscaled_with_sizes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     tracks = materialized(counted_track_features(v))
     counted = v.where(counted_flag("counted")).join(tracks, list(TRACK_KEY), "inner")
     velocity = F.when(F.col("flipped"), -F.col("velocity")).otherwise(F.col("velocity"))
-    unscaled = counted.select(
-        *KEY_COLUMNS,
-        label_flag("ground_truth").alias("ground_truth"),
-        "centroids_x", "centroids_y", "aspect_ratio", "area",
-        F.col("span").alias("frames"), "scores", velocity.alias("velocity"),
-        "mean_velocity_fps", "std_area", "adj_std_area", "dist_between_apps", "adjusted_frames",
-    ).select(*KEY_COLUMNS, "ground_truth", *[F.col(c).cast("double") for c in FEATURES])
+    unscaled = _model_columns(counted.withColumn("velocity", velocity))
     return unscaled, tracks.groupBy(*FILE_KEY).agg(F.sum("n_counted").alias("n_rows"))
 
 
+def _model_columns(counted: DataFrame) -> DataFrame:
+    """Key columns, label and features of counted rows; ``frames`` is the track span."""
+    features = [F.col("span" if c == "frames" else c).cast("double").alias(c) for c in FEATURES]
+    return counted.select(*KEY_COLUMNS, label_flag("ground_truth").alias("ground_truth"), *features)
+
+
 def scaled_features(rows: DataFrame) -> DataFrame:
     """Counted rows with the 12 robust-scaled features, before the missing-value drop."""
-    unscaled, sizes = _unscaled_with_sizes(rows)
-    return robust_scale(unscaled, FEATURES, FILE_KEY, sizes).select(*OUTPUT_COLUMNS)
+    whole, large = split_by_size(rows, FILE_KEY)
+    scaled = scale_whole_groups(_model_columns(counted_rows_of_whole_files(whole)), FEATURES, FILE_KEY)
+    if large is not None:
+        unscaled, sizes = _unscaled_with_sizes(large)
+        scaled = scaled.unionByName(robust_scale(unscaled, FEATURES, FILE_KEY, sizes))
+    return scaled.select(*OUTPUT_COLUMNS)
 
 
 def prepare_features(rows: DataFrame) -> DataFrame:
@@ -121,5 +128,10 @@ def incomplete_rows(rows: DataFrame) -> DataFrame:
 def feature_quartiles(rows: DataFrame) -> DataFrame:
     """The per-file robust-scaler fit: one row per file with counted rows and per
     feature, with n_values, q25, median, q75 and divisor."""
-    unscaled, sizes = _unscaled_with_sizes(rows)
-    return quartile_table(unscaled, FEATURES, FILE_KEY, sizes)
+    whole, large = split_by_size(rows, FILE_KEY)
+    stats = whole_group_quartiles(_model_columns(counted_rows_of_whole_files(whole)), FEATURES, FILE_KEY)
+    table = quartile_rows(stats, FEATURES, FILE_KEY)
+    if large is not None:
+        unscaled, sizes = _unscaled_with_sizes(large)
+        table = table.unionByName(quartile_table(unscaled, FEATURES, FILE_KEY, sizes))
+    return table

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import pytest
 
+from stemtally.config import FEATURES
+from stemtally.operators import scaling
 from stemtally.plans import jobs
-from stemtally.plans.features import counted_unscaled_features
+from stemtally.plans.features import counted_unscaled_features, feature_quartiles, prepare_features
 from stemtally.sources.scan import scan_recordings
 from stemtally.sources.tables import read_detections
 
@@ -45,3 +47,22 @@ def test_track_join_keeps_rows_in_place(spark, workspace):
 def test_scans_move_no_rows(spark, job):
     plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_whole_files_are_prepared_in_one_pass(spark):
+    rows = scan_recordings(read_detections(spark, tables_dir("sf0.001")))
+    for job in (prepare_features, feature_quartiles):
+        plan = job(rows)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+        assert "SortMergeJoin" not in plan
+
+
+def test_large_files_give_the_same_features(spark, monkeypatch):
+    rows = scan_recordings(read_detections(spark, tables_dir("sf0.001")))
+    key = ["folder", "file_id", "row_seq"]
+    whole = prepare_features(rows).toPandas().sort_values(key)
+    monkeypatch.setattr(scaling, "WHOLE_ROWS", 100)  # the smallest files stay whole
+    spread = prepare_features(rows).toPandas().sort_values(key)
+    columns = [*key, "name", "object_id", "ground_truth"]
+    assert len(whole) and whole[columns].values.tolist() == spread[columns].values.tolist()
+    assert whole[list(FEATURES)].to_numpy() == pytest.approx(spread[list(FEATURES)].to_numpy(), abs=1e-9)
