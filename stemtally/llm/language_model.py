@@ -20,13 +20,12 @@ import copy
 import heapq
 import math
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +39,7 @@ COMMON_GROUPS = 32
 ENDINGS = 32  # classes of other words
 VOCABULARY = GROUP * COMMON_GROUPS
 STATE = 32
-LANES = 256
+LANES = 128
 WINDOW = 64
 # The network's training: texts for its start, and how texts are gone through.
 SAMPLE_TEXTS = 600
@@ -53,6 +52,8 @@ TRAIN_WINDOW = 24
 RATE = 0.004
 
 CHUNK_WORDS = 1_000_000
+SLICE_ROWS = 2_500  # texts whose words are numbered together
+SAFE_SCORE = 40  # exponentials of scores up to here can be added up as they are
 END = b""  # no word is empty
 START = VOCABULARY + ENDINGS  # input before a document's first word
 
@@ -61,12 +62,20 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def numbered(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray]:
-    """The distinct words, and the number of each word of all texts in turn."""
-    index: dict[bytes, int] = defaultdict(count().__next__)
-    size = sum(map(len, texts))
-    at = np.fromiter((index[w] for words in texts for w in words), dtype=np.int64, count=size)
-    return list(index), at
+def numbered(texts: pa.Array | pa.ChunkedArray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct tokens of all texts, the number of each token in turn, and how
+    many each text has. The tokens are those of ``tokens``."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    none, space = (pa.scalar(c, pa.large_string()) for c in ("", " "))
+    text = pc.ascii_lower(pc.ascii_trim_whitespace(pc.fill_null(texts.cast(pa.large_string()), none)))
+    # With a space after its last word, a text splits into its words and an empty one, the END.
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(text, none), text, pc.binary_join_element_wise(text, none, space)))
+    found = split.flatten().dictionary_encode()
+    return (
+        found.dictionary.cast(pa.large_binary()).to_pylist(), found.indices.to_numpy(),
+        pc.list_value_length(split).to_numpy().astype(np.int64),
+    )
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -103,13 +112,30 @@ class Corpus:
         return hashes, np.where(found, self.counts[at], -1), np.where(named, self.ranks[at], symbols)
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def softmax(x: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row of scores: the log-share of the ``own`` one, and all scores' exponentials
+    with their totals. ``x`` is overwritten."""
+    if len(x) and max(x.max(), -x.min()) > SAFE_SCORE:
+        x -= x.max(axis=1, keepdims=True)
+    found = x[np.arange(len(x)), own]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], dtype=x.dtype)
+    return found - np.log(total), x, total
+
+
+def softmax_error(shares: np.ndarray, total: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The loss's gradient with respect to the scores that ``softmax`` was given."""
+    shares /= total[:, None]
+    shares[np.arange(len(shares)), own] -= 1
+    return shares
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """Computed in place."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class GatedNetwork:
@@ -131,68 +157,95 @@ class GatedNetwork:
         }
 
     def step(self, symbol: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        given, kept = self.weights["input"][symbol], state @ self.weights["state"]
+        """The next state, then the gates (update, reset), the fresh state and what the
+        reset gate let through of."""
+        given, kept = self.weights["input"].take(symbol, axis=0), state @ self.weights["state"]
         gates = sigmoid(given[:, : 2 * STATE] + kept[:, : 2 * STATE])
-        update, reset = gates[:, :STATE], gates[:, STATE:]
-        fresh = np.tanh(given[:, 2 * STATE :] + reset * kept[:, 2 * STATE :])
-        return fresh + update * (state - fresh), update, reset, fresh, kept[:, 2 * STATE :]
+        kept = kept[:, 2 * STATE :]
+        fresh = gates[:, STATE:] * kept
+        fresh += given[:, 2 * STATE :]
+        np.tanh(fresh, out=fresh)
+        after = state - fresh
+        after *= gates[:, :STATE]
+        after += fresh
+        return after, gates, fresh, kept
 
     def log_probability(self, states: np.ndarray, symbol: np.ndarray, gradient: dict | None = None) -> np.ndarray:
         """Natural log-probability of each symbol after each state. With
         ``gradient``, the loss's gradients are added there, "states" included."""
-        ones = np.ones((len(states), 1), dtype=np.float32)
-        seen = np.concatenate((states, ones), axis=1)
-        group = np.where(symbol < VOCABULARY, symbol // GROUP, COMMON_GROUPS + symbol - VOCABULARY)
-        row = np.arange(len(symbol))
-        found = log_softmax(seen @ self.weights["class"])
-        out = found[row, group]
+        group = np.where(symbol < VOCABULARY, symbol // GROUP, COMMON_GROUPS + symbol - VOCABULARY).astype(np.uint8)
+        # By group, so that the words of each are together.
+        order = np.argsort(group, kind="stable")
+        group, within = group[order], symbol[order] % GROUP
+        seen = np.ones((len(states), STATE + 1), dtype=np.float32)
+        seen[:, :STATE] = states[order]
+        found, shares, total = softmax(seen @ self.weights["class"], group)
         if gradient is not None:
-            error = np.exp(found)
-            error[row, group] -= 1
+            error = softmax_error(shares, total, group)
             gradient["class"] += seen.T @ error
             back = error @ self.weights["class"].T
-        order = np.argsort(group, kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(COMMON_GROUPS + 1))
+        bounds = np.searchsorted(group, np.arange(COMMON_GROUPS + 1))
         for g in range(COMMON_GROUPS):
-            at = order[bounds[g] : bounds[g + 1]]
-            if len(at):
-                within, own = log_softmax(seen[at] @ self.weights["word"][g]), symbol[at] % GROUP
-                out[at] += within[np.arange(len(at)), own]
+            at = slice(bounds[g], bounds[g + 1])
+            if at.start < at.stop:
+                chosen, shares, total = softmax(seen[at] @ self.weights["word"][g], within[at])
+                found[at] += chosen
                 if gradient is not None:
-                    error = np.exp(within)
-                    error[np.arange(len(at)), own] -= 1
+                    error = softmax_error(shares, total, within[at])
                     gradient["word"][g] += seen[at].T @ error
                     back[at] += error @ self.weights["word"][g].T
         if gradient is not None:
-            gradient["states"] = back[:, :STATE]
+            gradient["states"] = np.empty_like(states)
+            gradient["states"][order] = back[:, :STATE]
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def window_gradient(self, given: np.ndarray, target: np.ndarray, first: np.ndarray, state: np.ndarray):
         """Gradients over one window (step, lane) and the state after it. The
         state is reset where a document is at its ``first`` word."""
         gradient = {name: np.zeros_like(w) for name, w in self.weights.items()}
-        trace, states = [], []
-        for symbol, begins in zip(given, first):
-            before = np.where(begins[:, None], np.float32(0), state)
-            state, *gates = self.step(symbol, before)
-            trace.append((before, *gates))
-            states.append(state)
-        self.log_probability(np.concatenate(states), target.ravel(), gradient)
-        from_output = gradient.pop("states").reshape(len(given), -1, STATE)
-        later, changes = np.zeros_like(state), [state] * len(given)
+        befores, states = (np.empty((*given.shape, STATE), dtype=np.float32) for _ in range(2))
+        trace = []
+        for t, symbol in enumerate(given):
+            befores[t] = state
+            befores[t][first[t]] = 0
+            state, *gates = self.step(symbol, befores[t])
+            trace.append(gates)
+            states[t] = state
+        self.log_probability(states.reshape(-1, STATE), target.ravel(), gradient)
+        from_output = gradient.pop("states").reshape(states.shape)
+        # What the update gate, the reset gate and the fresh state should change by, as
+        # seen from the kept state and from the input.
+        to_state, to_input = (np.empty((*given.shape, 3 * STATE), dtype=np.float32) for _ in range(2))
+        back, later = np.ascontiguousarray(self.weights["state"].T), np.zeros_like(state)
         for t in range(len(given) - 1, -1, -1):
-            before, update, reset, fresh, kept = trace[t]
-            change = from_output[t] + later
-            to_fresh = change * (1 - update) * (1 - fresh**2)
-            to_update = change * (before - fresh) * update * (1 - update)
-            to_reset = to_fresh * kept * reset * (1 - reset)
-            changes[t] = np.concatenate((to_update, to_reset, to_fresh), axis=1)
-            to_state = np.concatenate((to_update, to_reset, to_fresh * reset), axis=1)
-            gradient["state"] += before.T @ to_state
-            later = np.where(first[t][:, None], 0, change * update + to_state @ self.weights["state"].T)
-        order = np.argsort(given, axis=None, kind="stable")
+            gates, fresh, kept = trace[t]
+            update, reset = gates[:, :STATE], gates[:, STATE:]
+            change = from_output[t]
+            change += later
+            passed = change * update
+            to_gates = to_state[t][:, : 2 * STATE]
+            np.subtract(befores[t], fresh, out=to_gates[:, :STATE])
+            to_gates[:, :STATE] *= change
+            change -= passed
+            fresh *= fresh
+            fresh *= change
+            change -= fresh  # now the fresh state's
+            np.multiply(change, kept, out=to_gates[:, STATE:])
+            to_gates *= gates
+            np.multiply(change, reset, out=to_state[t][:, 2 * STATE :])
+            np.subtract(1, gates, out=gates)
+            to_gates *= gates
+            to_input[t][:, : 2 * STATE] = to_gates
+            to_input[t][:, 2 * STATE :] = change
+            later = to_state[t] @ back
+            later += passed
+            later[first[t]] = 0
+        gradient["state"] = befores.reshape(-1, STATE).T @ to_state.reshape(-1, 3 * STATE)
+        order = np.argsort(given.ravel().astype(np.int16), kind="stable")
         symbols, starts = np.unique(given.ravel()[order], return_index=True)
-        gradient["input"][symbols] = np.add.reduceat(np.concatenate(changes)[order], starts)
+        gradient["input"][symbols] = np.add.reduceat(to_input.reshape(-1, 3 * STATE)[order], starts)
         return gradient, state
 
     def fit(self, texts: list[np.ndarray], seed: int = 2, rate: float = RATE, least_steps: int = MIN_STEPS, epochs: int = EPOCHS, lanes: int = TRAIN_LANES) -> None:
@@ -236,38 +289,45 @@ class GatedNetwork:
             heapq.heappush(heap, (load + int(lengths[text]), lane))
         lanes.sort(key=lambda texts: -lengths[texts].sum())
         loads = np.array([lengths[texts].sum() for texts in lanes])
-        target = np.full((loads[0], len(lanes)), -1, dtype=np.int64)
-        owner = np.zeros(target.shape, dtype=np.int32)
-        given = np.full(target.shape, START, dtype=np.int64)
-        for lane, texts in enumerate(lanes):
-            at = 0
-            for text in texts:
-                own = symbols[starts[text] : starts[text] + lengths[text]]
-                target[at : at + len(own), lane] = own
-                given[at + 1 : at + len(own), lane] = own[:-1]
-                owner[at : at + len(own), lane] = text
-                at += len(own)
+        # All texts in the lanes' order; a lane is read from its first word on.
+        order = np.concatenate(lanes)
+        sizes = lengths[order]
+        owner = np.repeat(order, sizes)
+        target = symbols[np.arange(len(owner)) + np.repeat(starts[order] - np.cumsum(sizes) + sizes, sizes)]
+        given = np.concatenate(([START], target[:-1]))
+        given[np.cumsum(sizes) - sizes] = START
+        first = np.cumsum(loads) - loads
         total = np.zeros(len(lengths))
         state = np.zeros((len(lanes), STATE), dtype=np.float32)
-        for t in range(0, len(target), WINDOW):
+        for t in range(0, loads[0], WINDOW):
             open_ = int((loads > t).sum())
-            state, states = state[:open_], []
-            for symbol in given[t : t + WINDOW, :open_]:
-                state = np.where((symbol == START)[:, None], np.float32(0), state)
+            steps = np.arange(t, min(t + WINDOW, loads[0]))[:, None]
+            real = steps < loads[:open_]
+            at = np.where(real, first[:open_] + steps, first[:open_])
+            now, state, states = given[at], state[:open_], []
+            begins = now == START
+            for symbol, fresh, any_fresh in zip(now, begins, begins.any(axis=1)):
+                if any_fresh:
+                    state = np.where(fresh[:, None], np.float32(0), state)
                 state = self.step(symbol, state)[0]
                 states.append(state)
-            goal = target[t : t + WINDOW, :open_].ravel()
-            real = goal >= 0
-            found = self.log_probability(np.concatenate(states)[real], goal[real])
-            total += np.bincount(owner[t : t + WINDOW, :open_].ravel()[real], found, len(total))
+            at = at[real]
+            found = self.log_probability(np.concatenate(states)[real.ravel()], target[at])
+            np.add.at(total, owner[at], found)
         return total
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(hash, ending, n) of the distinct words of each batch."""
     for batch in batches:
         if batch.num_rows:
-            words, at = numbered([tokens(t) for t in utf8(batch.column("text"))])
+            words, at, _ = numbered(batch.column("text"))
             columns = [pa.array(c) for c in (word_hashes(words), endings(words), np.bincount(at))]
             yield pa.RecordBatch.from_arrays(columns, ["hash", "ending", "n"])
 
@@ -275,11 +335,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _score_batches(corpus: Corpus, network: GatedNetwork):
     rare_type = pa.list_(pa.struct([("hash", pa.int64()), ("n", pa.int64())]))
 
-    def score(texts: list[list[bytes]]) -> list[pa.Array]:
-        lengths = np.array([len(t) for t in texts])
+    def score(looked_up: tuple[np.ndarray, ...], at: np.ndarray, lengths: np.ndarray) -> list[pa.Array]:
         starts = np.cumsum(lengths) - lengths
-        words, at = numbered(texts)
-        hashes, counts, symbols = corpus.look_up(words)
+        hashes, counts, symbols = looked_up
         in_table = counts >= 0
         own_log = np.where(in_table, np.log10(np.maximum(counts, 0) + 0.5), 0.0)
         base = own_log - math.log10(corpus.tokens + 0.5 * (corpus.distinct + 1))
@@ -288,10 +346,10 @@ def _score_batches(corpus: Corpus, network: GatedNetwork):
         rest = np.where(tail, own_log - mass, 0.0)
         found = network.score(symbols[at], lengths) / math.log(10) + np.add.reduceat(rest[at], starts)
         rare = np.nonzero(~in_table[at])[0]
-        text_of = np.repeat(np.arange(len(texts)), lengths)[rare]
-        pair, n = np.unique(text_of * len(words) + at[rare], return_counts=True)
-        offsets = np.searchsorted(pair // len(words), np.arange(len(texts) + 1)).astype(np.int32)
-        struct = pa.StructArray.from_arrays([pa.array(hashes[pair % len(words)]), pa.array(n)], ["hash", "n"])
+        text_of = np.repeat(np.arange(len(lengths)), lengths)[rare]
+        pair, n = np.unique(text_of * len(hashes) + at[rare], return_counts=True)
+        offsets = np.searchsorted(pair // len(hashes), np.arange(len(lengths) + 1)).astype(np.int32)
+        struct = pa.StructArray.from_arrays([pa.array(hashes[pair % len(hashes)]), pa.array(n)], ["hash", "n"])
         return [
             pa.array(lengths), pa.array(np.add.reduceat(in_table[at].astype(np.int64), starts)),
             pa.array(np.add.reduceat(base[at], starts)), pa.array(found),
@@ -300,18 +358,19 @@ def _score_batches(corpus: Corpus, network: GatedNetwork):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"]
-        for batch in batches:
-            held: list[list[bytes]] = []
-            begin, size = 0, 0
-            for row, text in enumerate(utf8(batch.column("text"))):
-                held.append(tokens(text))
-                size += len(held[-1])
-                if size >= CHUNK_WORDS or row == batch.num_rows - 1:
-                    part = batch.slice(begin, len(held))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id"), part.column("held_out"), *score(held)], names
-                    )
-                    begin, held, size = row + 1, [], 0
+        for batch in _slices(batches):
+            words, at, lengths = numbered(batch.column("text"))
+            looked_up, ends = corpus.look_up(words), np.cumsum(lengths)
+            begin, read = 0, 0
+            while begin < len(lengths):
+                # Texts of CHUNK_WORDS together, or one that is longer.
+                end = max(begin + 1, int(np.searchsorted(ends, read + CHUNK_WORDS, side="right")))
+                part = batch.slice(begin, end - begin)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id"), part.column("held_out"),
+                    *score(looked_up, at[read : ends[end - 1]], lengths[begin:end]),
+                ], names)
+                begin, read = end, int(ends[end - 1])
 
     return run
 
@@ -341,19 +400,19 @@ def stretch(text: bytes) -> list[bytes]:
     return words[start : start + STRETCH]
 
 
-def _symbols(corpus: Corpus, texts: list[list[bytes]]) -> list[np.ndarray]:
-    words, at = numbered(texts)
-    return np.split(corpus.look_up(words)[2][at], np.cumsum([len(t) for t in texts])[:-1])
+def _symbols(corpus: Corpus, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    words, at, lengths = numbered(texts)
+    return np.split(corpus.look_up(words)[2][at], np.cumsum(lengths)[:-1])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[bytes]]]:
-    """The tokens of all texts, about CHUNK_WORDS at a time."""
-    held: list[list[bytes]] = []
+def _chunks(corpus: Corpus, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The symbols of all texts, about CHUNK_WORDS at a time."""
+    held: list[np.ndarray] = []
     size = 0
-    for batch in batches:
-        for text in utf8(batch.column("text")):
-            held.append(tokens(text))
-            size += len(held[-1])
+    for batch in _slices(batches):
+        for text in _symbols(corpus, batch.column("text")):
+            held.append(text)
+            size += len(text)
             if size >= CHUNK_WORDS:
                 yield held
                 held, size = [], 0
@@ -369,8 +428,8 @@ def _train_batches(corpus: Corpus, network: GatedNetwork):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, size = copy.deepcopy(network), 0
-        for texts in _chunks(batches):
-            own.fit(_symbols(corpus, texts), rate=RATE / 10, least_steps=1, epochs=1, lanes=TASK_LANES)
+        for texts in _chunks(corpus, batches):
+            own.fit(texts, rate=RATE / 10, least_steps=1, epochs=1, lanes=TASK_LANES)
             size += sum(map(len, texts))
         if size:
             flat = np.concatenate([w.ravel() for w in own.weights.values()]).astype(np.float64) * size
@@ -400,10 +459,10 @@ def fit_network(training: DataFrame, corpus: Corpus) -> GatedNetwork:
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
 
     rows = training.where(drawn(share, "sample")).select("text").limit(2 * SAMPLE_TEXTS).mapInArrow(stretches, "text string")
-    texts = [tokens(row["text"].encode()) for row in rows.collect()]
+    texts = [row["text"] for row in rows.collect()]
     if not texts:
         return network
-    network.fit(_symbols(corpus, texts))
+    network.fit(_symbols(corpus, pa.array(texts, pa.string())))
     trained = training.select("text").mapInArrow(_train_batches(corpus, network), WEIGHTS)
     # Added up in two steps, so that the driver gets few of them.
     parts = math.isqrt(training.rdd.getNumPartitions()) + 1

@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -241,6 +242,38 @@ def test_language_model_learns_from_every_word(spark):
     assert learned.agg(F.sum("words")).first()[0] == corpus.tokens == 40 * 51 + 3 * STRETCH + 1
 
 
+def test_tokens_are_numbered_text_by_text():
+    texts = ["a b", "  A b ", "a\n\n b\t", "", " \n ", None, "É b\x0b\x0cC", "\x1ca  x"]
+    words, at, lengths = language_model.numbered(pa.array(texts))
+    ends = np.cumsum(lengths)
+    found = [[words[i] for i in at[end - n : end]] for end, n in zip(ends, lengths)]
+    assert found == [language_model.tokens((text or "").encode()) for text in texts] and len(set(words)) == len(words)
+
+
+def test_network_follows_its_gradient():
+    network = language_model.GatedNetwork(end=0)
+    given, target = np.random.default_rng(0).integers(0, language_model.START, (2, 6, 5))
+    given[0] = given[3, 2] = language_model.START
+    first, state = given == language_model.START, np.zeros((5, language_model.STATE), dtype=np.float32)
+
+    def loss() -> float:
+        now, states = state, []
+        for symbol, begins in zip(given, first):
+            now = network.step(symbol, np.where(begins[:, None], np.float32(0), now))[0]
+            states.append(now)
+        return -float(network.log_probability(np.concatenate(states), target.ravel()).astype(float).sum())
+
+    gradient, _ = network.window_gradient(given, target, first, state)
+    for name, weight in network.weights.items():
+        place = np.unravel_index(np.abs(gradient[name]).argmax(), weight.shape)
+        around = []
+        for change in (0.01, -0.01):
+            weight[place] += change
+            around.append(loss())
+            weight[place] -= change
+        assert (around[0] - around[1]) / 0.02 == pytest.approx(gradient[name][place], rel=0.02)
+
+
 def test_likelihood_beats_word_counts(docs, empty):
     found = score_documents(docs, F.col("doc_id") % 5 == 1).toPandas()
     held = found[found.held_out & (found.doc_id < 240)]
