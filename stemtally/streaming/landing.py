@@ -39,7 +39,7 @@ from stemtally.sources import fs
 from stemtally.sources.csv_folder import count_lines, list_files, read_recording_files
 from stemtally.sources.scan import scan_recordings
 
-# About so many deliveries are taken at once.
+# So many deliveries are taken at once, and more where a listing finds many.
 FILES_PER_BATCH = 1000
 # Announced deliveries are taken however long a stream was stopped.
 MAX_AGE = "36500d"
@@ -140,7 +140,9 @@ class LandingStream:
             found = found.join(known, "delivery", "left_anti")
         found = materialized(found)
         if n := found.count():
-            parts = math.ceil(n / self.files_per_batch)
+            # Each batch also looks at all recordings so far, for the report or the monitored
+            # error. So twice as many deliveries make one batch more, not twice as many.
+            parts = 1 + math.ceil(math.log2(max(1, n / self.files_per_batch)))
             found.repartitionByRange(parts, "landed_at", "path").write.mode("append").parquet(self.announced)
 
     def run(

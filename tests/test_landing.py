@@ -55,6 +55,15 @@ def test_a_file_delivered_again_replaces_its_rows_after_a_restart(spark, folder,
     assert stream_of(spark, folder, tmp_path).files("rows").count() == 4
 
 
+def test_many_deliveries_come_in_few_batches(spark, folder, tmp_path):
+    for k in range(16):
+        deliver(folder, f"{k}.csv", 1, 1_700_000_000 + k)
+    stream = stream_of(spark, folder, tmp_path, files_per_batch=1)
+    stream.announce()
+    announced = spark.read.parquet(stream.announced)
+    assert announced.count() == 16 and len(announced.inputFiles()) == 5
+
+
 def test_skipped_names_are_reported(spark, folder, tmp_path):
     deliver(folder, "a.csv", 3, 1_700_000_000)
     deliver(folder, "b.CSV", 4, 1_700_000_000)
