@@ -187,7 +187,9 @@ class LandingStream:
         fresh = listing.where("not held").drop("held")
         if fresh.isEmpty():
             return
-        rows = materialized(self.landing.rows(fresh)) if any(derived.values()) else None
+        rows = self.landing.rows(fresh)
+        if sum(map(bool, derived.values())) > 1:  # read once for all stores
+            rows = materialized(rows)
         taken = fresh.select("file_id", "delivery", "landed_at")
         for name, derive in derived.items():
             self.store(name).replace(derive(rows).join(taken, "file_id") if derive else None, listing.drop("held"))
