@@ -16,11 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stemtally.config import SCALE_EPS
 from stemtally.functions.expressions import scale_divisor
 from stemtally.operators.materialize import materialized
 
+Made = Callable[[pa.Table], pa.Table]
+
 QUARTILES = (0.25, 0.5, 0.75)
 # The sketches' ranks are off by at most one in ACCURACY of a group's values.
 ACCURACY = 2000
@@ -175,7 +178,8 @@ def _quartile_group(columns: Sequence[str], keys: Sequence[str]) -> Callable[[pa
             _, missing, q = _quartiles(group.column(c))
             out[_quantile_column(c)] = pa.array([q], pa.list_(pa.float64()))
             out[f"_n_{c}"] = pa.array([len(missing) - missing.sum()], pa.int64())
-        return pa.table(out)
+        # A group without rows has no fit.
+        return pa.table({name: values.slice(0, group.num_rows) for name, values in out.items()})
 
     return fit
 
@@ -195,16 +199,27 @@ def _by_size(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> tuple[Da
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
 
 
-def scale_whole_groups(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """``robust_scale`` for groups that each fit in a task."""
-    return rows.groupBy(*keys).applyInArrow(_scaled_group(columns), rows.schema)
+def scale_whole_groups(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], made: Made | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """``robust_scale`` for groups that each fit in a task. ``made`` may first turn each
+    group into the rows to scale, which then have the ``schema``."""
+    return rows.groupBy(*keys).applyInArrow(_after(made, _scaled_group(columns)), schema or rows.schema)
 
 
-def whole_group_quartiles(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Each group's quartiles and counts, for groups that each fit in a task."""
+def whole_group_quartiles(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], made: Made | None = None
+) -> DataFrame:
+    """Each group's quartiles and counts, for groups that each fit in a task. ``made`` as
+    for ``scale_whole_groups``."""
     types = ", ".join(f"{_quantile_column(c)} array<double>, _n_{c} long" for c in columns)
     named = ", ".join(f"{k} {dict(rows.dtypes)[k]}" for k in keys)
-    return rows.select(*keys, *columns).groupBy(*keys).applyInArrow(_quartile_group(columns, keys), f"{named}, {types}")
+    return rows.groupBy(*keys).applyInArrow(_after(made, _quartile_group(columns, keys)), f"{named}, {types}")
+
+
+def _after(made: Made | None, then: Made) -> Made:
+    return then if made is None else lambda group: then(made(group))
 
 
 def robust_scale(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], sizes: DataFrame) -> DataFrame:

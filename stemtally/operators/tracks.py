@@ -9,15 +9,19 @@ key, so a very large recording spreads over as many tasks as it has tracks.
 Track statistics are grouped aggregates over that same partitioning (no new
 exchange). Per-file figures (the direction of travel, the appearance order)
 are computed from the per-track table, one row per object, and joined back.
-Files that fit in a task take a shorter way (``counted_rows_of_whole_files``).
+Files that fit in a task take a shorter way: their rows move once, by file, and
+``counted_rows_of_whole_file`` finds all statistics of a file at once.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stemtally.functions.expressions import counted_flag, label_flag, safe_divide, scale_divisor
+from stemtally.config import SCALE_EPS
+from stemtally.functions.expressions import counted_flag, label_flag, safe_divide
 from stemtally.operators.materialize import materialized, materialized_partitioned
 from stemtally.operators.ordered import ordered_lag
 
@@ -156,43 +160,75 @@ def appearance_gaps(counted_tracks: DataFrame) -> DataFrame:
     return prev.select(*TRACK_KEY, gap.cast("double").alias("dist_between_apps"))
 
 
-def counted_rows_of_whole_files(rows: DataFrame) -> DataFrame:
-    """The counted rows with the corrected line velocity and all track features, for
-    files that each fit in a task.
-
-    The rows move once, by file. Every statistic is a window over a track or a file,
-    and all of these follow one sort order, so nothing is sorted, joined or stored again.
-    """
-    track, file = Window.partitionBy(*TRACK_KEY), Window.partitionBy(*FILE_KEY)
-    # The rows of the file's earlier objects; the last of them is the previous object's.
-    earlier = file.orderBy("object_id").rangeBetween(Window.unboundedPreceding, -1)
-    mean_raw = F.avg("velocity").over(track)
-    slowest, fastest = F.min("mean_velocity_fps").over(file), F.max("mean_velocity_fps").over(file)
-    before = F.last(F.struct("first_frame")).over(earlier)
-    return (
-        rows.repartition(*FILE_KEY)
-        .withColumn("velocity", raw_velocity())
-        .withColumns({
-            "first_frame": F.min("frames").over(track),
-            "span": (F.max("frames").over(track) - F.min("frames").over(track)).cast("double"),
-            "std_area": F.stddev_samp("area").over(track),
-            "mean_velocity_fps": mean_raw,
-            "flipped": F.coalesce(F.avg("velocity").over(file) < 0, F.lit(False)),
-        })
-        .where(counted_flag("counted")).dropna(subset=list(TRACK_KEY))
-        .withColumns({
-            c: F.when(F.col("flipped"), -F.col(c)).otherwise(F.col(c)) for c in ("velocity", "mean_velocity_fps")
-        })
-        .withColumn("adj_std_area", safe_divide(F.col("std_area"), F.col("span")))
-        .withColumns({
-            "normalized_speed": (F.col("mean_velocity_fps") - slowest) / scale_divisor(fastest - slowest),
-            "_before": before,
-        })
-        .withColumn("adjusted_frames", F.col("span") * F.col("normalized_speed"))
-        .withColumn("dist_between_apps", F.when(F.col("_before").isNull(), F.col("first_frame")).otherwise(
-            F.col("first_frame") - F.col("_before.first_frame")
-        ).cast("double"))
-    )
+def by_whole_files(rows: DataFrame) -> DataFrame:
+    """Rows brought together by file, with ``velocity`` as ``raw_velocity`` has it, for
+    files that each fit in a task. The number of parts is fixed, as in ``by_track``:
+    merged into a few large parts, the files would keep some cores waiting."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.dropna(subset=list(FILE_KEY)).repartition(n, *FILE_KEY).withColumn("velocity", raw_velocity())
+
+
+def _known(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """A column's values, and which of them are not null."""
+    return column.fill_null(0).to_numpy(), column.is_valid().to_numpy()
+
+
+def _means(values: np.ndarray, known: np.ndarray, group: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of the known values of each group, and how many they are."""
+    n = np.bincount(group[known], minlength=n_groups)
+    return np.bincount(group[known], values[known], n_groups) / np.maximum(n, 1), n
+
+
+@np.errstate(all="ignore")
+def counted_rows_of_whole_file(file: pa.Table) -> pa.Table:
+    """The rows of one file that ``is_counted`` marks, with the corrected line velocity and
+    all track features. They are what the functions above make of a file whose tracks
+    are spread over many tasks."""
+    velocity, known = _known(file["velocity"])
+    sign = -1.0 if _means(velocity, known, np.zeros(len(velocity), int), 1)[0][0] < 0 else 1.0
+    file = file.filter(file["object_id"].is_valid())
+    objects, track = np.unique(file["object_id"].to_numpy(), return_inverse=True)
+    size = len(objects)
+    velocity, known = _known(file["velocity"])
+    speed, n_speeds = _means(sign * velocity, known, track, size)
+
+    frames, known = _known(file["frames"])
+    first, last = np.full(size, np.iinfo(np.int64).max), np.full(size, np.iinfo(np.int64).min)
+    np.minimum.at(first, track[known], frames[known])
+    np.maximum.at(last, track[known], frames[known])
+    span, has_frames = (last - first).astype(float), first <= last
+
+    area, known = _known(file["area"])
+    # Less one area of the track, so that equal areas vary by exactly nothing.
+    one = np.zeros(size)
+    one[track[known]] = area[known]
+    area = area - one[track]
+    middle, n_areas = _means(area, known, track, size)
+    spread, _ = _means((area - middle[track]) ** 2, known, track, size)
+    std_area = np.sqrt(spread * n_areas / (n_areas - 1))
+
+    counted = file["is_counted"].to_numpy()
+    seen = np.unique(track[counted])
+    gap, has_gap = np.zeros(size), np.zeros(size, bool)
+    gap[seen] = np.diff(first[seen], prepend=0)
+    has_gap[seen] = has_frames[seen] & np.append(True, has_frames[seen][:-1])[:len(seen)]
+    speeds = speed[seen][n_speeds[seen] > 0]
+    slowest, fastest = (np.fmin.reduce(speeds), speeds.max()) if len(speeds) else (0.0, 0.0)
+    relative = (speed - slowest) / (1.0 if fastest - slowest < SCALE_EPS else fastest - slowest)
+
+    file, track = file.filter(pa.array(counted)), track[counted]
+    velocity, known = _known(file["velocity"])
+    made = {"velocity": pa.array(sign * velocity, mask=~known)}
+    for name, values, known in (
+        ("frames", span, has_frames),
+        ("mean_velocity_fps", speed, n_speeds > 0),
+        ("std_area", std_area, n_areas > 1),
+        ("adj_std_area", std_area / span, (n_areas > 1) & has_frames & (span != 0)),
+        ("dist_between_apps", gap, has_gap),
+        ("adjusted_frames", span * relative, has_frames & (n_speeds > 0)),
+    ):
+        made[name] = pa.array(values[track], mask=~known[track])
+    return pa.table({**{c: file[c] for c in file.column_names if c != "is_counted"}, **made})
 
 
 def repeated_frames(rows: DataFrame) -> DataFrame:

@@ -22,8 +22,10 @@ in one pass; the tracks and values of a larger one are spread over many tasks.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from stemtally.config import FEATURES
 from stemtally.functions.expressions import counted_flag, label_flag
@@ -32,7 +34,8 @@ from stemtally.operators.scaling import (
     split_by_size, minmax_scale, quartile_rows, quartile_table, robust_scale, scale_whole_groups, whole_group_quartiles,
 )
 from stemtally.operators.tracks import (
-    FILE_KEY, TRACK_KEY, appearance_gaps, corrected_tracks, counted_rows_of_whole_files, track_summary, with_raw_velocity,
+    FILE_KEY, TRACK_KEY, appearance_gaps, by_whole_files, corrected_tracks, counted_rows_of_whole_file, track_summary,
+    with_raw_velocity,
 )
 
 KEY_COLUMNS = ("folder", "file_id", "name", "row_seq", "object_id")
@@ -85,10 +88,25 @@ def _model_columns(counted: DataFrame) -> DataFrame:
     return counted.select(*KEY_COLUMNS, label_flag("ground_truth").alias("ground_truth"), *features)
 
 
+def _whole_files(rows: DataFrame) -> DataFrame:
+    """What the features of files that fit in a task are made of, by file."""
+    return by_whole_files(rows.select(
+        *KEY_COLUMNS, label_flag("ground_truth").alias("ground_truth"), counted_flag("counted").alias("is_counted"),
+        "centroids_x", "centroids_y", "aspect_ratio", "area", "frames", "scores",
+    ))
+
+
+def _model_rows(file: pa.Table) -> pa.Table:
+    """Key columns, label and features of the counted rows of one file."""
+    return counted_rows_of_whole_file(file).select(OUTPUT_COLUMNS)
+
+
 def scaled_features(rows: DataFrame) -> DataFrame:
     """Counted rows with the 12 robust-scaled features, before the missing-value drop."""
     whole, large = split_by_size(rows, FILE_KEY)
-    scaled = scale_whole_groups(_model_columns(counted_rows_of_whole_files(whole)), FEATURES, FILE_KEY)
+    files = _whole_files(whole)
+    schema = StructType([StructField(c, DoubleType()) if c in FEATURES else files.schema[c] for c in OUTPUT_COLUMNS])
+    scaled = scale_whole_groups(files, FEATURES, FILE_KEY, _model_rows, schema)
     if large is not None:
         unscaled, sizes = _unscaled_with_sizes(large)
         scaled = scaled.unionByName(robust_scale(unscaled, FEATURES, FILE_KEY, sizes))
@@ -129,7 +147,7 @@ def feature_quartiles(rows: DataFrame) -> DataFrame:
     """The per-file robust-scaler fit: one row per file with counted rows and per
     feature, with n_values, q25, median, q75 and divisor."""
     whole, large = split_by_size(rows, FILE_KEY)
-    stats = whole_group_quartiles(_model_columns(counted_rows_of_whole_files(whole)), FEATURES, FILE_KEY)
+    stats = whole_group_quartiles(_whole_files(whole), FEATURES, FILE_KEY, _model_rows)
     table = quartile_rows(stats, FEATURES, FILE_KEY)
     if large is not None:
         unscaled, sizes = _unscaled_with_sizes(large)

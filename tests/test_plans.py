@@ -12,7 +12,7 @@ import pytest
 from stemtally.config import FEATURES
 from stemtally.operators import scaling
 from stemtally.plans import jobs
-from stemtally.plans.features import counted_unscaled_features, feature_quartiles, prepare_features
+from stemtally.plans.features import counted_unscaled_features, feature_quartiles, prepare_features, scaled_features
 from stemtally.sources.scan import scan_recordings
 from stemtally.sources.tables import read_detections
 
@@ -66,3 +66,30 @@ def test_large_files_give_the_same_features(spark, monkeypatch):
     columns = [*key, "name", "object_id", "ground_truth"]
     assert len(whole) and whole[columns].values.tolist() == spread[columns].values.tolist()
     assert whole[list(FEATURES)].to_numpy() == pytest.approx(spread[list(FEATURES)].to_numpy(), abs=1e-9)
+
+
+def test_whole_files_take_one_window(spark):
+    rows = scan_recordings(read_detections(spark, tables_dir("sf0.001")))
+    for job in (prepare_features, feature_quartiles):
+        assert job(rows)._jdf.queryExecution().executedPlan().toString().count("Window [") == 1
+
+
+def test_missing_values_in_whole_files(spark, workspace, monkeypatch):
+    """Made-up tracks: equal areas, no areas, no frames, one row, none counted."""
+    def row(track, i):
+        area = {1: 0.1, 2: None}.get(track, 3.0 + i * i * track)
+        frame = None if track == 3 else 10 * track + i
+        counted = "false" if track == 5 or i == 1 else "True"
+        return ("history", "a.csv", "a", 10 * track + i, track, 7.0 - i * track, 1.0, 0.5, area, frame, 0.9, counted, "1")
+
+    rows = spark.createDataFrame(
+        [row(track, i) for track in range(1, 9) for i in range(1 if track == 4 else 5)],
+        "folder string, file_id string, name string, row_seq long, object_id long, centroids_x double, centroids_y double, "
+        "aspect_ratio double, area double, frames long, scores double, counted string, ground_truth string",
+    )
+    whole = scaled_features(rows).orderBy("row_seq").collect()
+    monkeypatch.setattr(scaling, "WHOLE_ROWS", 0)
+    spread = scaled_features(rows).orderBy("row_seq").collect()
+    assert len(whole) == len(spread) == 6 * 4 + 1
+    for a, b in zip(whole, spread):
+        assert a.asDict() == {k: v if v is None or isinstance(v, (str, bool)) else pytest.approx(v, abs=1e-9) for k, v in b.asDict().items()}
