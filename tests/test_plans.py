@@ -93,3 +93,8 @@ def test_missing_values_in_whole_files(spark, workspace, monkeypatch):
     assert len(whole) == len(spread) == 6 * 4 + 1
     for a, b in zip(whole, spread):
         assert a.asDict() == {k: v if v is None or isinstance(v, (str, bool)) else pytest.approx(v, abs=1e-9) for k, v in b.asDict().items()}
+
+
+def test_merged_rows_move_once_after_the_merge(spark):
+    plan = jobs.prepare_features(spark, tables_dir("sf0.001"), "merged")._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("Union")[0].count("Exchange hashpartitioning") == 1
