@@ -36,7 +36,7 @@ def test_the_first_split_leaves_the_least_impurity(rows):
 
 
 def test_trees_are_the_same_together_or_one_at_a_time(rows):
-    together, alone = fitted(rows, numTrees=4, maxDepth=6), fitted(rows, numTrees=4, maxDepth=6, atOnce=1)
+    together, alone = fitted(rows, numTrees=4, maxDepth=6), fitted(rows, numTrees=4, maxDepth=6, maxCounts=1)
     for name in ("feature", "threshold", "share"):
         assert np.array_equal(getattr(together, name), getattr(alone, name))
     assert len({tree.tobytes() for tree in together.share}) == 4
